@@ -36,6 +36,38 @@ from fleetlake.sources.tables import FleetTables
 
 TEXT_FIELDS = ("uf", "municipio", "marca_modelo")
 
+# Reference SQL (DuckDB) for the audits whose result SQL states directly.
+DUPLICATE_LINES_SQL = """
+SELECT release_id, line_no, CAST(count(*) AS BIGINT) AS copies
+FROM fleet_bronze
+GROUP BY release_id, line_no
+HAVING count(*) > 1
+"""
+
+LATE_LINES_SQL = """
+WITH nxt AS (
+  SELECT r.release_id,
+         (SELECT min(r2.published_at) FROM fleet_releases r2
+          WHERE r2.published_at > r.published_at) AS next_published_at
+  FROM fleet_releases r
+)
+SELECT n.release_id,
+       CAST(count(b.release_id) FILTER (
+         WHERE n.next_published_at IS NOT NULL AND b.landed_at > n.next_published_at
+       ) AS BIGINT) AS late_lines,
+       max(b.landed_at) AS last_landed_at
+FROM nxt n LEFT JOIN fleet_bronze b ON b.release_id = n.release_id
+GROUP BY n.release_id
+"""
+
+DUPLICATE_ACTIVE_KEYS_SQL = """
+SELECT uf_original, CAST(count(*) AS BIGINT) AS rows
+FROM dim_uf
+WHERE ativo
+GROUP BY uf_original
+HAVING count(*) > 1
+"""
+
 
 def _distinct_values(bronze: DataFrame, columns=TEXT_FIELDS) -> DataFrame:
     """Distinct non-null (column_name, value) pairs of the given text columns."""

@@ -18,6 +18,67 @@ from fleetlake.sources.sinks import write_table
 from fleetlake.sources import payloads as pl
 from fleetlake.sources.tables import FleetTables
 
+# Reference SQL (DuckDB) for the jobs whose result SQL states directly.
+_RELEASE_SNAPSHOTS_SQL = """
+SELECT release_id, dataset,
+       replace(dataset, '-', '_') || '_' || lpad(CAST(snapshot_year AS VARCHAR), 4, '0')
+         || '_' || lpad(CAST(snapshot_month AS VARCHAR), 2, '0') AS snapshot
+FROM fleet_releases
+"""
+
+LEDGER_STATE_SQL = """
+SELECT dataset, max(seq) AS seq, arg_max(content_hash, seq) AS content_hash,
+       arg_max(snapshot, seq) AS snapshot, arg_max(committed_at, seq) AS committed_at,
+       CAST(count(*) AS BIGINT) AS commits
+FROM load_ledger
+GROUP BY dataset
+"""
+
+PREVIOUS_SNAPSHOT_SQL = f"""
+WITH r AS ({_RELEASE_SNAPSHOTS_SQL})
+SELECT r.release_id, r.snapshot,
+       (SELECT max(l.snapshot) FROM load_ledger l
+        WHERE l.dataset = r.dataset AND l.snapshot < r.snapshot) AS previous_snapshot
+FROM r
+"""
+
+SNAPSHOT_CONFLICTS_SQL = f"""
+WITH r AS ({_RELEASE_SNAPSHOTS_SQL}),
+     m AS (SELECT dataset, snapshot, max(seq) AS committed_seq
+           FROM load_ledger GROUP BY dataset, snapshot)
+SELECT r.release_id, r.snapshot, m.committed_seq IS NOT NULL AS conflict, m.committed_seq
+FROM r LEFT JOIN m ON m.dataset = r.dataset AND m.snapshot = r.snapshot
+"""
+
+PAYLOAD_HASH_SQL = """
+SELECT file_id, dataset, url, md5(content) AS content_hash,
+       CAST(octet_length(content) AS BIGINT) AS bytes
+FROM landed_files
+"""
+
+CHANGED_PAYLOADS_SQL = """
+WITH h AS (SELECT file_id, dataset, md5(content) AS content_hash FROM landed_files),
+     l AS (SELECT dataset, arg_max(content_hash, seq) AS latest_hash
+           FROM load_ledger GROUP BY dataset)
+SELECT h.file_id, h.dataset, h.content_hash, l.latest_hash,
+       (l.latest_hash IS NULL OR l.latest_hash <> h.content_hash) AS changed
+FROM h LEFT JOIN l ON l.dataset = h.dataset
+"""
+
+LEDGER_AUDIT_SQL = """
+SELECT e.entry_id, e.dataset, e.seq, 'seq_gap' AS problem
+FROM load_ledger e
+WHERE e.seq <> 1 AND NOT EXISTS (
+  SELECT 1 FROM load_ledger p WHERE p.dataset = e.dataset AND p.seq = e.seq - 1)
+UNION ALL
+SELECT e.entry_id, e.dataset, e.seq, 'orphan_hash' AS problem
+FROM load_ledger e
+WHERE NOT EXISTS (
+    SELECT 1 FROM landed_files f WHERE f.dataset = e.dataset AND md5(f.content) = e.content_hash)
+  AND NOT EXISTS (
+    SELECT 1 FROM fleet_releases r WHERE r.dataset = e.dataset AND r.content_md5 = e.content_hash)
+"""
+
 
 def staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back."""

@@ -40,3 +40,27 @@ class FleetTables:
         if name in FLEET_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder to watch and file-name filter for streaming the table stored at ``path``.
+
+    A table stored as a folder of part files is watched as it is; a table stored as a
+    single file is watched through its parent folder, filtered to that file name.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return str(hpath.getParent()), hpath.getName()
+    return path, None
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Parquet files under ``path`` as a file stream, with the batch table's schema."""
+    schema = spark.read.parquet(path).schema
+    folder, name_filter = stream_source(spark, path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    return reader.parquet(folder)
