@@ -84,6 +84,7 @@ def pareto(
     grand: Column | None = None,
     rank_out: str = "ranking_modelo",
     share_out: str = "participacao_pct",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Rank keys 1..n by ``total`` descending (ties by key ascending) with cumulative share.
 
@@ -93,21 +94,29 @@ def pareto(
     it gives, for each total, how many rows and how much weight rank before it.  Each row's
     rank is then that offset plus its position among the rows of equal total, and its
     cumulative sum is the weight before plus position times total.  The result equals the
-    plain ``row_number``/running-sum window exactly.
+    plain ``row_number``/running-sum window exactly.  With ``by`` (e.g. a release id) the
+    curve is computed independently per group and the grand total is the group's total.
     """
-    if grand is None:
-        grand = grand_total(totals, total)
-    hist = totals.groupBy(total).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(F.col(total).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    by = list(by)
+    hist = totals.groupBy(*by, total).agg(F.count(F.lit(1)).alias("__n"))
+    before = (
+        Window.partitionBy(*by)
+        .orderBy(F.col(total).desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     hist = hist.select(
+        *by,
         total,
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__rows_before"),
         F.coalesce(F.sum(F.col(total) * F.col("__n")).over(before), F.lit(0)).alias(
             "__sum_before"
         ),
+        F.sum(F.col(total) * F.col("__n")).over(Window.partitionBy(*by)).alias("__grand"),
     )
-    pos = F.row_number().over(Window.partitionBy(total).orderBy(F.col(key).asc()))
-    ranked = totals.join(hist, total, "inner").withColumn("__pos", pos)
+    if grand is None:
+        grand = F.col("__grand")
+    pos = F.row_number().over(Window.partitionBy(*by, total).orderBy(F.col(key).asc()))
+    ranked = totals.join(hist, [*by, total], "inner").withColumn("__pos", pos)
     return ranked.select(
         *[c for c in totals.columns],
         (F.col("__rows_before") + F.col("__pos")).cast("bigint").alias(rank_out),
@@ -147,13 +156,18 @@ def delta(
     null keys.
     """
     cur = group_total(current, keys, weight, "frota_atual")
-    prev = group_total(previous, keys, weight, "frota_anterior")
+    prev = group_total(previous, keys, weight, "frota_anterior").select(
+        *[F.col(k).alias(f"__prev_{k}") for k in keys], "frota_anterior"
+    )
     how = "full" if keep_previous_only else "left"
-    cond = [cur[k].eqNullSafe(prev[k]) for k in keys]
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__prev_{k}"))
+        cond = term if cond is None else cond & term
     joined = cur.join(prev, cond, how)
-    key_cols = [F.coalesce(cur[k], prev[k]).alias(k) for k in keys]
-    atual = F.coalesce(cur["frota_atual"], F.lit(0)).cast("bigint")
-    anterior = F.coalesce(prev["frota_anterior"], F.lit(0)).cast("bigint")
+    key_cols = [F.coalesce(F.col(k), F.col(f"__prev_{k}")).alias(k) for k in keys]
+    atual = F.coalesce(F.col("frota_atual"), F.lit(0)).cast("bigint")
+    anterior = F.coalesce(F.col("frota_anterior"), F.lit(0)).cast("bigint")
     return joined.select(
         *key_cols,
         atual.alias("frota_atual"),

@@ -195,17 +195,23 @@ def silver_snapshot_compare(
     cur, prev = _pair(spark, root, release_id, previous_id)
     keys = ["uf", "municipio", "montadora", "modelo", "ano_fabricacao"]
     a = group_total(_vehicles(cur), keys, out="frota_atual")
-    b = group_total(_vehicles(prev), keys, out="frota_anterior")
-    joined = a.join(b, [a[k].eqNullSafe(b[k]) for k in keys], "full")
+    b = group_total(_vehicles(prev), keys, out="frota_anterior").select(
+        *[F.col(k).alias(f"__prev_{k}") for k in keys], "frota_anterior"
+    )
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__prev_{k}"))
+        cond = term if cond is None else cond & term
+    joined = a.join(b, cond, "full")
     kind = (
-        F.when(b["frota_anterior"].isNull(), F.lit("added"))
-        .when(a["frota_atual"].isNull(), F.lit("removed"))
+        F.when(F.col("frota_anterior").isNull(), F.lit("added"))
+        .when(F.col("frota_atual").isNull(), F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
     out = joined.select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in keys],
-        a["frota_atual"],
-        b["frota_anterior"],
+        *[F.coalesce(F.col(k), F.col(f"__prev_{k}")).alias(k) for k in keys],
+        "frota_atual",
+        "frota_anterior",
         kind.alias("kind"),
     )
     return out.where(

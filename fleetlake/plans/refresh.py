@@ -1,17 +1,24 @@
 """The refresh lifecycle: Gold for a snapshot, one incremental refresh, and a backfill.
 
-A refresh takes one fleet release through the hash gate, snapshot naming, the rerun guard
-and the predecessor search, writes Silver and Gold, and commits the load ledger **last**.
-The ledger row is the commit: a snapshot directory without a ledger row is a failed attempt
+A refresh takes fleet releases through the hash gate, snapshot naming, the rerun guard and
+the predecessor search, writes Silver and Gold, and commits the load ledger **last**.  The
+ledger row is the commit: a snapshot directory without a ledger row is a failed attempt
 that the next run replaces, so a crash at any point leaves nothing half-committed and a
 rerun commits exactly once.
 
+Deciding and doing are separate.  The decision walks the releases in publication order
+against the ledger — a small control table (one row per load) — because each decision
+depends on the commits before it.  The work for every release that commits is then done in
+a handful of Spark jobs, whatever the number of releases: one Silver write for all of them
+(partitioned by snapshot), one roll-up, one write per Gold table (partitioned by snapshot)
+and one ledger append.
+
 State lives in a *warehouse* folder::
 
     <warehouse>/silver/dataset=<d>/snapshot=<s>/   Silver snapshots
-    <warehouse>/gold/<table>/                      current Gold tables (replaced per run)
+    <warehouse>/gold/<table>/snapshot=<s>/         Gold tables of each committed snapshot
     <warehouse>/ledger/                            this warehouse's ledger rows (appended)
-    <warehouse>/work/                              roll-ups that cut lineage
+    <warehouse>/work/                              staged inputs and roll-ups
 
 The committed ledger is the landed ``load_ledger`` table plus the warehouse's own rows.
 """
@@ -19,6 +26,8 @@ The committed ledger is the landed ``load_ledger`` table plus the warehouse's ow
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +37,21 @@ from fleetlake.operators.contracts import ContractError
 from fleetlake.plans import gold
 from fleetlake.plans.fleet import pick_previous, pick_release, release_silver
 from fleetlake.plans.releases import Release
+from fleetlake.plans.silver import (
+    SILVER_COLUMNS,
+    check_dimensions,
+    conform_lines,
+    required_field_counts,
+)
 from fleetlake.session import scratch_dir
-from fleetlake.sources.sinks import write_snapshot, write_table
+from fleetlake.sources.sinks import write_table
 from fleetlake.sources.tables import FleetTables
 
 LEDGER_SCHEMA = (
     "entry_id long, dataset string, seq long, content_hash string, snapshot string, "
     "committed_at timestamp"
 )
+LEDGER_COLUMNS = ["entry_id", "dataset", "seq", "content_hash", "snapshot", "committed_at"]
 MANIFEST_SCHEMA = "table_name string, rows bigint"
 
 
@@ -53,10 +69,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def committed_ledger(spark: SparkSession, t: FleetTables, warehouse: str) -> DataFrame:
     """Landed ledger entries plus the warehouse's own commits."""
     own = _read_or_empty(spark, f"{warehouse}/ledger", LEDGER_SCHEMA)
-    cols = ["entry_id", "dataset", "seq", "content_hash", "snapshot", "committed_at"]
-    return t.load_ledger.select(*cols).unionByName(own.select(*cols))
+    return t.load_ledger.select(*LEDGER_COLUMNS).unionByName(own.select(*LEDGER_COLUMNS))
 
 
+# --- Gold for one snapshot ------------------------------------------------------------------
+
 def gold_metrics_job(
     spark: SparkSession,
     current: DataFrame,
@@ -102,95 +119,183 @@ def gold_metrics(
     return gold_metrics_job(spark, release_silver(t, cur), prev_silver, out, work)
 
 
-def _first(df: DataFrame):
-    rows = df.limit(1).collect()
-    return rows[0] if rows else None
+# --- deciding -------------------------------------------------------------------------------
 
+@dataclass
+class Commit:
+    release: Release
+    seq: int
+    entry_id: int
+    previous_snapshot: str | None
+    previous: Release | None
 
-def _previous_release(t: FleetTables, ledger: DataFrame, release: Release, previous_snapshot: str):
-    """The release whose content was committed as ``previous_snapshot``."""
-    entry = _first(
-        ledger.where(
-            (F.col("dataset") == release.dataset) & (F.col("snapshot") == previous_snapshot)
-        ).orderBy(F.col("seq").desc())
-    )
-    if entry is None:
-        return None
-    rel = t.fleet_releases.where(
-        (F.col("dataset") == release.dataset) & (F.col("content_md5") == entry["content_hash"])
-    ).withColumn(
-        "__own",
-        F.format_string(
-            "%s_%04d_%02d", F.translate("dataset", "-", "_"), "snapshot_year", "snapshot_month"
-        ) == F.lit(previous_snapshot),
-    )
-    row = _first(rel.orderBy(F.col("__own").desc(), "published_at", "release_id"))
-    if row is None:
-        return None
+
+@dataclass
+class Outcome:
+    release: Release
+    status: str
+    previous_snapshot: str | None = None
+    seq: int | None = None
+
+
+@dataclass
+class _DatasetState:
+    latest_hash: str | None = None
+    max_seq: int = 0
+    snapshots: dict[str, tuple[int, str]] = field(default_factory=dict)
+
+
+def _release_from(row) -> Release:
     return Release(
         int(row["release_id"]), row["dataset"], int(row["snapshot_year"]),
         int(row["snapshot_month"]), row["content_md5"],
     )
 
 
-def refresh_release(
-    spark: SparkSession, t: FleetTables, warehouse: str, release: Release
-) -> dict:
-    """Run one release through the refresh; returns the run record as a dict.
+def decide(
+    releases: list[Release], catalog: list[Release], ledger_rows: list
+) -> tuple[list[Outcome], list[Commit]]:
+    """Walk ``releases`` in order against the ledger, as each refresh would see it.
 
-    Raises :class:`SnapshotConflict` (changing nothing) when the snapshot is committed.
+    ``catalog`` is every known release in publication order (to find the release a
+    predecessor snapshot was loaded from).  Returns one outcome per release and the
+    commits to make, in order.
     """
-    ledger = committed_ledger(spark, t, warehouse)
-    mine = ledger.where(F.col("dataset") == release.dataset)
-    state = mine.agg(
-        F.max_by("content_hash", "seq").alias("latest_hash"),
-        F.coalesce(F.max("seq"), F.lit(0)).alias("max_seq"),
-    ).first()
-    snapshot = release.snapshot
-    record = {
-        "release_id": release.release_id,
-        "status": "unchanged",
-        "snapshot": snapshot,
-        "previous_snapshot": None,
-        "silver_rows": 0,
-        "gold_tables": [],
-        "ledger_seq": None,
-    }
-    if state["latest_hash"] is not None and state["latest_hash"] == release.content_md5:
-        return record
-    if _first(mine.where(F.col("snapshot") == snapshot)) is not None:
-        raise SnapshotConflict(f"snapshot {snapshot} is already committed; refusing to rebuild it")
-    previous_snapshot = mine.where(F.col("snapshot") < snapshot).agg(F.max("snapshot")).first()[0]
-    previous = (
-        _previous_release(t, ledger, release, previous_snapshot) if previous_snapshot else None
+    state: dict[str, _DatasetState] = {}
+    max_entry = -1
+    for r in sorted(ledger_rows, key=lambda r: (r["dataset"], r["seq"])):
+        s = state.setdefault(r["dataset"], _DatasetState())
+        s.latest_hash = r["content_hash"]
+        s.max_seq = max(s.max_seq, int(r["seq"]))
+        prev = s.snapshots.get(r["snapshot"])
+        if prev is None or prev[0] < int(r["seq"]):
+            s.snapshots[r["snapshot"]] = (int(r["seq"]), r["content_hash"])
+        max_entry = max(max_entry, int(r["entry_id"]))
+
+    outcomes: list[Outcome] = []
+    commits: list[Commit] = []
+    for rel in releases:
+        s = state.setdefault(rel.dataset, _DatasetState())
+        if s.latest_hash is not None and s.latest_hash == rel.content_md5:
+            outcomes.append(Outcome(rel, "unchanged"))
+            continue
+        if rel.snapshot in s.snapshots:
+            outcomes.append(Outcome(rel, "conflict"))
+            continue
+        below = [name for name in s.snapshots if name < rel.snapshot]
+        previous_snapshot = max(below) if below else None
+        previous = None
+        if previous_snapshot is not None:
+            prev_hash = s.snapshots[previous_snapshot][1]
+            loaded = [c for c in catalog if c.dataset == rel.dataset and c.content_md5 == prev_hash]
+            own = [c for c in loaded if c.snapshot == previous_snapshot]
+            previous = (own or loaded or [None])[0]
+        s.max_seq += 1
+        max_entry += 1
+        s.latest_hash = rel.content_md5
+        s.snapshots[rel.snapshot] = (s.max_seq, rel.content_md5)
+        commits.append(Commit(rel, s.max_seq, max_entry, previous_snapshot, previous))
+        outcomes.append(Outcome(rel, "committed", previous_snapshot, s.max_seq))
+    return outcomes, commits
+
+
+# --- doing ----------------------------------------------------------------------------------
+
+def _ids_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
+def materialize(
+    spark: SparkSession, t: FleetTables, warehouse: str, commits: list[Commit]
+) -> dict[int, dict]:
+    """Write Silver and Gold for every commit, then append their ledger rows.
+
+    Returns, per committed release id, ``silver_rows`` and ``gold_tables``.
+    """
+    if not commits:
+        return {}
+    run = uuid.uuid4().hex[:12]
+    work = f"{warehouse}/work/{run}"
+    n_rules = check_dimensions(t.dim_uf, t.dim_montadoras)
+
+    committed = _ids_frame(
+        spark,
+        [(c.release.release_id, c.release.dataset, c.release.snapshot) for c in commits],
+        "release_id bigint, dataset string, snapshot string",
+    )
+    pairs_rows = [
+        (c.release.release_id, c.previous.release_id) for c in commits if c.previous is not None
+    ]
+    pairs = _ids_frame(spark, pairs_rows, "release_id bigint, previous_release_id bigint")
+    needed = {c.release.release_id for c in commits} | {p for _, p in pairs_rows}
+
+    bronze = t.fleet_bronze.where(F.col("release_id").isin(sorted(needed)))
+    checks = (
+        required_field_counts(bronze, ["release_id"]).select("release_id", "fails_required").collect()
     )
+    failing = {r["release_id"] for r in checks if r["fails_required"]}
+    present = {r["release_id"] for r in checks}
+    bad = sorted(failing | (needed - present))
+    if bad:
+        raise ContractError(f"releases {bad}: a required column is empty or missing")
+
+    years = t.fleet_releases.select("release_id", "snapshot_year")
+    lines = bronze.join(years, "release_id", "inner")
+    silver_all = conform_lines(
+        lines, t.dim_uf, t.dim_montadoras, F.col("snapshot_year"), n_rules, keep=["release_id"]
+    )
+    # One conform pass for every release involved, staged once (cuts lineage).
+    write_table(silver_all, f"{work}/silver_all", partition_by=["release_id"])
+    staged = spark.read.parquet(f"{work}/silver_all")
+
+    # Silver snapshots of the committed releases: an existing folder for one of these
+    # snapshots is a failed attempt (they are not committed), so its partition is replaced.
+    silver_out = staged.join(committed, "release_id").select(*SILVER_COLUMNS, "dataset", "snapshot")
+    write_table(
+        silver_out, f"{warehouse}/silver", partition_by=["dataset", "snapshot"],
+        replace_partitions=True,
+    )
+    silver_rows = {
+        r["release_id"]: r["n"]
+        for r in staged.join(committed.select("release_id"), "release_id", "left_semi")
+        .groupBy("release_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
 
-    # Silver: an existing directory for an uncommitted snapshot is a failed attempt.
-    silver_root = f"{warehouse}/silver"
-    path = write_snapshot(
-        release_silver(t, release), silver_root, release.dataset, snapshot, replace=True
+    # Gold: one roll-up of every release involved, then each table for all commits.
+    write_table(
+        gold.rollup(gold.measures(staged, ["release_id"]), by=["release_id"]), f"{work}/rollup"
     )
-    silver = spark.read.parquet(path)
-    silver_rows = silver.count()
-    prev_silver = release_silver(t, previous) if previous is not None else None
-    work = f"{warehouse}/work/{snapshot}"
-    manifest = gold_metrics_job(spark, silver, prev_silver, f"{warehouse}/gold", work).collect()
-
-    # Commit: one ledger row, appended only after every write succeeded.
-    seq = int(state["max_seq"]) + 1
-    entry_id = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(-1))).first()[0] + 1
-    row = [(entry_id, release.dataset, seq, release.content_md5, snapshot,
-            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, LEDGER_SCHEMA).write.mode("append").parquet(f"{warehouse}/ledger")
-
-    record.update(
-        status="committed",
-        previous_snapshot=previous_snapshot,
-        silver_rows=silver_rows,
-        gold_tables=sorted(r["table_name"] for r in manifest),
-        ledger_seq=seq,
+    base = spark.read.parquet(f"{work}/rollup")
+    tables = gold.gold_tables_by_release(base, pairs if pairs_rows else None)
+    written: dict[int, list[str]] = {c.release.release_id: [] for c in commits}
+    with_pred = {rid for rid, _ in pairs_rows}
+    for name, table in tables.items():
+        out = table.join(committed.select("release_id", "snapshot"), "release_id").drop("release_id")
+        write_table(out, f"{warehouse}/gold/{name}", partition_by=["snapshot"], replace_partitions=True)
+        for c in commits:
+            if name != gold.SNAPSHOT_DELTA or c.release.release_id in with_pred:
+                written[c.release.release_id].append(name)
+
+    # Commit: the ledger rows, appended only after every write succeeded.
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ledger_rows = [
+        (c.entry_id, c.release.dataset, c.seq, c.release.content_md5, c.release.snapshot, now)
+        for c in commits
+    ]
+    spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).write.mode("append").parquet(
+        f"{warehouse}/ledger"
     )
-    return record
+    return {
+        rid: {"silver_rows": int(silver_rows.get(rid, 0)), "gold_tables": sorted(names)}
+        for rid, names in written.items()
+    }
+
+
+def _catalog(t: FleetTables) -> list[Release]:
+    rows = t.fleet_releases.orderBy("published_at", "release_id").select(
+        "release_id", "dataset", "snapshot_year", "snapshot_month", "content_md5"
+    ).collect()
+    return [_release_from(r) for r in rows]
 
 
 REFRESH_SCHEMA = (
@@ -208,13 +313,28 @@ def incremental_refresh(
     """Refresh one release (default the latest published) into ``warehouse``.
 
     Returns one row: ``release_id, status ('committed' or 'unchanged'), snapshot,
-    previous_snapshot, silver_rows, gold_tables``.  Fails on an already committed snapshot.
+    previous_snapshot, silver_rows, gold_tables``.  Fails, changing nothing, when the
+    snapshot is already committed.
     """
     t = FleetTables(spark, root)
     wh = warehouse or scratch_dir(spark, "warehouse")
-    rec = refresh_release(spark, t, wh, pick_release(t, release_id))
-    cols = ["release_id", "status", "snapshot", "previous_snapshot", "silver_rows", "gold_tables"]
-    return spark.createDataFrame([tuple(rec[c] for c in cols)], REFRESH_SCHEMA)
+    release = pick_release(t, release_id)
+    ledger = committed_ledger(spark, t, wh).collect()
+    (outcome,), commits = decide([release], _catalog(t), ledger)
+    if outcome.status == "conflict":
+        raise SnapshotConflict(
+            f"snapshot {release.snapshot} is already committed; refusing to rebuild it"
+        )
+    done = materialize(spark, t, wh, commits).get(release.release_id, {})
+    row = (
+        release.release_id,
+        outcome.status,
+        release.snapshot,
+        outcome.previous_snapshot,
+        done.get("silver_rows", 0),
+        done.get("gold_tables", []),
+    )
+    return spark.createDataFrame([row], REFRESH_SCHEMA)
 
 
 BACKFILL_SCHEMA = (
@@ -223,34 +343,20 @@ BACKFILL_SCHEMA = (
 
 
 def history_backfill(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Replay every release in publication order through the refresh.
+    """Replay every release in publication order through the refresh rules.
 
-    Each release sees the ledger left by the ones before it; a conflict is recorded and the
-    sequence continues.  Returns one outcome row per release.
+    Each release sees the ledger left by the ones before it (its own commits included); a
+    conflict is recorded and the sequence continues.  Silver and Gold are written for
+    every committed release and one ledger row is appended per commit, in order.
     """
     t = FleetTables(spark, root)
     wh = warehouse or scratch_dir(spark, "warehouse")
-    order = t.fleet_releases.orderBy("published_at", "release_id").select(
-        "release_id", "dataset", "snapshot_year", "snapshot_month", "content_md5"
-    )
-    outcomes = []
-    for row in order.toLocalIterator():
-        release = Release(
-            int(row["release_id"]), row["dataset"], int(row["snapshot_year"]),
-            int(row["snapshot_month"]), row["content_md5"],
-        )
-        try:
-            rec = refresh_release(spark, t, wh, release)
-        except SnapshotConflict:
-            outcomes.append((release.release_id, release.snapshot, "conflict", None, None))
-            continue
-        outcomes.append(
-            (
-                rec["release_id"],
-                rec["snapshot"],
-                rec["status"],
-                rec["previous_snapshot"] if rec["status"] == "committed" else None,
-                rec["ledger_seq"],
-            )
-        )
-    return spark.createDataFrame(outcomes, BACKFILL_SCHEMA)
+    catalog = _catalog(t)
+    ledger = committed_ledger(spark, t, wh).collect()
+    outcomes, commits = decide(catalog, catalog, ledger)
+    materialize(spark, t, wh, commits)
+    rows = [
+        (o.release.release_id, o.release.snapshot, o.status, o.previous_snapshot, o.seq)
+        for o in outcomes
+    ]
+    return spark.createDataFrame(rows, BACKFILL_SCHEMA)
