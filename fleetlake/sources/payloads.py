@@ -116,14 +116,15 @@ def payload_lines(payloads: DataFrame) -> DataFrame:
 
 # --- fields ---------------------------------------------------------------------------------
 
-# One field per match: a quoted field (with "" escapes, and any trailing text) or a run of
-# non-separators, each preceded by the line start or a separator.
-_FIELD = r'(?:^|;)("(?:[^"]|"")*"[^;]*|[^;]*)'
+# One field per match: a separator, then a quoted field (with "" escapes, and any trailing
+# text) or a run of non-separators.  The line gets a leading separator so that every match
+# consumes one and an empty first field is not skipped.
+_FIELD = r';("(?:[^"]|"")*"[^;]*|[^;]*)'
 
 
 def raw_fields(line: Column) -> Column:
     """The line split on ``;`` with ``"`` quoting; quotes still on quoted fields."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
