@@ -23,31 +23,18 @@ _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 @lru_cache(maxsize=1)
-def combining_mark_class() -> str:
-    """Java regex class of every code point with a non-zero canonical combining class.
+def combining_marks() -> str:
+    """Every code point with a non-zero canonical combining class, as one string.
 
     Built from the running Python's ``unicodedata`` so that the deleted set is exactly the
-    one ``unicodedata.combining`` reports.
+    one ``unicodedata.combining`` reports.  ``translate`` deletes them through a hash
+    lookup per character, far cheaper than a regex class of this size.
     """
-    ranges = []
-    start = prev = None
-    for cp in range(0x110000):
-        if 0xD800 <= cp < 0xE000:
-            continue
-        if unicodedata.combining(chr(cp)):
-            if start is None:
-                start = prev = cp
-            elif cp == prev + 1:
-                prev = cp
-            else:
-                ranges.append((start, prev))
-                start = prev = cp
-    if start is not None:
-        ranges.append((start, prev))
-    parts = [
-        rf"\x{{{a:X}}}" if a == b else rf"\x{{{a:X}}}-\x{{{b:X}}}" for a, b in ranges
-    ]
-    return "[" + "".join(parts) + "]"
+    return "".join(
+        chr(cp)
+        for cp in range(0x110000)
+        if not 0xD800 <= cp < 0xE000 and unicodedata.combining(chr(cp))
+    )
 
 
 def _col(c: Column | str) -> Column:
@@ -92,7 +79,7 @@ def fold_accents(c: Column | str) -> Column:
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(is_ascii(c), c)
-        .otherwise(F.regexp_replace(nfkd(c), combining_mark_class(), ""))
+        .otherwise(F.translate(nfkd(c), combining_marks(), ""))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import catalog, ledger
 from fleetlake.plans.releases import snapshot_name
-from fleetlake.session import scratch_dir
+from fleetlake.session import scratch_dir, stage
 from fleetlake.sources.sinks import write_table
 from fleetlake.sources import payloads as pl
 from fleetlake.sources.tables import FleetTables
@@ -82,9 +82,7 @@ WHERE NOT EXISTS (
 
 def staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back."""
-    path = scratch_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return stage(df, purpose)
 
 
 def staged_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -232,11 +230,15 @@ def ingest_plan(t: FleetTables) -> DataFrame:
     files = pl.content_hash(t.landed_files).select(
         "file_id", "dataset", "url", "landed_at", "content_hash"
     )
-    wf = Window.partitionBy("dataset", "url").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    newest = files.withColumn("__rn", F.row_number().over(wf)).where(F.col("__rn") == 1).drop("__rn")
+    wf = Window.partitionBy("url").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
+    newest = (
+        files.withColumn("__rn", F.row_number().over(wf))
+        .where(F.col("__rn") == 1)
+        .drop("__rn", "dataset")
+    )
     plan = (
         parsed.join(chosen, "reply_id", "left")
-        .join(newest, ["dataset", "url"], "left")
+        .join(newest, "url", "left")
         .join(ledger.latest_hashes(t.load_ledger), "dataset", "left")
     )
     status = (

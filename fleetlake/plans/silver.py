@@ -34,6 +34,7 @@ from fleetlake.operators.dimensions import (
     rule_matches,
     validate_rules,
 )
+from fleetlake.session import stage
 
 # Source text fields of a Bronze line, in file order; the first five are required.
 SOURCE_FIELDS = (
@@ -131,12 +132,17 @@ def conform_lines(
     snapshot_year: Column | int,
     n_rules: int,
     keep: Sequence[str] = (),
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Silver rows for the given Bronze lines (checks are the caller's business).
 
     ``snapshot_year`` is a literal year or a column of ``lines`` (one year per release).
-    ``keep`` names extra line columns carried through (e.g. ``release_id``).
+    ``keep`` names extra line columns carried through (e.g. ``release_id``).  ``labels`` is
+    the label dictionary of these lines; by default it is built and staged first, so that
+    the planner joins it knowing its real size.
     """
+    if labels is None:
+        labels = stage(label_dictionary(lines, rules, n_rules), "labels")
     year = F.lit(snapshot_year) if isinstance(snapshot_year, int) else snapshot_year
     rows = non_empty_lines(lines).select(
         *[F.col(c) for c in keep],
@@ -148,7 +154,7 @@ def conform_lines(
         year.cast("int").alias("__snapshot_year"),
     )
     rows = lookup_canonical(rows, dim_uf, "__uf_norm", "uf", check_unique=False)
-    rows = rows.join(label_dictionary(lines, rules, n_rules), "raw_label", "inner")
+    rows = rows.join(labels, "raw_label", "inner")
     rows = rows.withColumn(
         "idade_veiculo", snapshot_age(F.col("__snapshot_year"), F.col("ano_fabricacao"))
     )

@@ -27,3 +27,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     return f"{shared_dir(spark)}/fleetlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, purpose: str):
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage at a point that survives executor loss, and gives the planner the
+    table's real size (so a small result is broadcast and a large one is not).
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -156,9 +156,14 @@ def canonical_name(bronze: Column) -> Column:
 
 
 def parsed_lines(payloads: DataFrame) -> DataFrame:
-    """Payload lines with ``fields`` (array of raw field texts) and ``n_fields``."""
+    """Payload lines with ``fields`` (array of raw field texts) and ``n_fields``.
+
+    The header (line 0) is split on every ``;``; data lines respect ``"`` quoting.
+    """
     lines = payload_lines(payloads)
-    fields = raw_fields(F.col("line"))
+    fields = F.when(F.col("line_no") == 0, F.split(F.col("line"), ";", -1)).otherwise(
+        raw_fields(F.col("line"))
+    )
     return lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
 
 
@@ -168,8 +173,8 @@ def header_mapping(parsed: DataFrame) -> DataFrame:
     ``parsed`` is the output of :func:`parsed_lines`.
     """
     header = parsed.where(F.col("line_no") == 0)
-    fields = header.select("file_id", F.posexplode("fields").alias("position", "__f"))
-    raw = unquote(F.col("__f"))
+    fields = header.select("file_id", F.posexplode("fields").alias("position", "raw_name"))
+    raw = F.col("raw_name")
     return fields.select(
         "file_id",
         F.col("position").cast("int").alias("position"),
@@ -182,7 +187,7 @@ def header_mapping(parsed: DataFrame) -> DataFrame:
 def _header_info(parsed: DataFrame) -> DataFrame:
     """Per file: field count of the header and the position of each required column."""
     header = parsed.where(F.col("line_no") == 0)
-    canon = F.transform(F.col("fields"), lambda f: canonical_name(bronze_name(unquote(f))))
+    canon = F.transform(F.col("fields"), lambda f: canonical_name(bronze_name(f)))
     info = header.select("file_id", F.col("n_fields").alias("expected"), canon.alias("__names"))
     return info.select(
         "file_id",
