@@ -176,6 +176,51 @@ def delta(
     )
 
 
+def delta_by_side(
+    df: DataFrame,
+    keys: Sequence[str],
+    is_current: Column,
+    weight: str = "vehicles",
+    keep: str = "current",
+) -> DataFrame:
+    """Current and previous totals per key from rows of both snapshots, in one aggregate.
+
+    ``is_current`` tells the side of each row (true: current, false: previous).  Null keys
+    group together.  ``keep`` selects the groups returned: ``current`` (present in the
+    current rows), ``either`` (present on either side) or ``changed`` (present on one side
+    only, or with different totals; adds ``kind`` and leaves a missing side's total null).
+    One shuffle on the keys, with map-side partial sums; no join.
+    """
+    cur_w = F.when(is_current, F.col(weight))
+    prev_w = F.when(~is_current, F.col(weight))
+    agg = df.groupBy(*keys).agg(
+        F.count(F.when(is_current, 1)).alias("__in_cur"),
+        F.count(F.when(~is_current, 1)).alias("__in_prev"),
+        F.coalesce(F.sum(cur_w), F.lit(0)).cast("bigint").alias("__cur"),
+        F.coalesce(F.sum(prev_w), F.lit(0)).cast("bigint").alias("__prev"),
+    )
+    in_cur, in_prev = F.col("__in_cur") > 0, F.col("__in_prev") > 0
+    if keep == "changed":
+        kind = (
+            F.when(~in_prev, F.lit("added"))
+            .when(~in_cur, F.lit("removed"))
+            .otherwise(F.lit("changed"))
+        )
+        return agg.where(~in_cur | ~in_prev | (F.col("__cur") != F.col("__prev"))).select(
+            *keys,
+            F.when(in_cur, F.col("__cur")).alias("frota_atual"),
+            F.when(in_prev, F.col("__prev")).alias("frota_anterior"),
+            kind.alias("kind"),
+        )
+    wanted = in_cur if keep == "current" else (in_cur | in_prev)
+    return agg.where(wanted).select(
+        *keys,
+        F.col("__cur").alias("frota_atual"),
+        F.col("__prev").alias("frota_anterior"),
+        (F.col("__cur") - F.col("__prev")).alias("entrada_liquida"),
+    )
+
+
 def weighted_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.operators.contracts import ContractError
 from fleetlake.operators.contracts import check_containment as containment_check
 from fleetlake.operators.metrics import (
-    delta,
+    delta_by_side,
     grand_total,
     group_total,
     share_of_total,
@@ -27,7 +28,12 @@ from fleetlake.plans.releases import (
     latest_release,
     predecessor_release,
 )
-from fleetlake.plans.silver import silver_rows
+from fleetlake.plans.silver import (
+    check_dimensions,
+    conform_lines,
+    required_field_counts,
+    silver_rows,
+)
 from fleetlake.sources.tables import FleetTables
 
 
@@ -55,13 +61,36 @@ def _silver(spark: SparkSession, root: str, release_id: int | None) -> DataFrame
     return release_silver(t, pick_release(t, release_id))
 
 
-def _pair(spark, root, release_id, previous_id) -> tuple[DataFrame, DataFrame]:
+def pair_silver(t: FleetTables, current: Release, previous: Release) -> DataFrame:
+    """Silver rows of two releases in one plan, with ``is_current`` telling them apart.
+
+    One Bronze scan, one label dictionary and one per-release check serve both sides;
+    each side keeps its own snapshot year.  Fails when either release's Silver would.
+    """
+    n_rules = check_dimensions(t.dim_uf, t.dim_montadoras)
+    ids = [current.release_id, previous.release_id]
+    lines = t.fleet_bronze.where(F.col("release_id").isin(ids))
+    checks = required_field_counts(lines, ["release_id"]).select("release_id", "fails_required")
+    seen = {r["release_id"]: r["fails_required"] for r in checks.collect()}
+    bad = [i for i in ids if seen.get(i, True)]
+    if bad:
+        raise ContractError(f"releases {bad}: a required column is empty or missing")
+    year = F.when(
+        F.col("release_id") == F.lit(current.release_id), F.lit(current.snapshot_year)
+    ).otherwise(F.lit(previous.snapshot_year))
+    rows = conform_lines(lines, t.dim_uf, t.dim_montadoras, year, n_rules, keep=["release_id"])
+    same = current.release_id == previous.release_id
+    flag = F.lit(True) if same else F.col("release_id") == F.lit(current.release_id)
+    return rows.withColumn("is_current", flag).withColumn("vehicles", F.col("quantidade_veiculos"))
+
+
+def _tagged(spark, root, release_id, previous_id) -> DataFrame:
     t = FleetTables(spark, root)
     cur = pick_release(t, release_id)
     prev = pick_previous(t, cur, previous_id)
     if prev is None:
         raise ValueError(f"release {cur.release_id} has no predecessor period")
-    return release_silver(t, cur), release_silver(t, prev)
+    return pair_silver(t, cur, prev)
 
 
 # --- Silver and the Gold tables -------------------------------------------------------------
@@ -100,8 +129,8 @@ def snapshot_delta(
     spark: SparkSession, root: str, release_id: int | None = None, previous_id: int | None = None
 ) -> DataFrame:
     """Gold ``proxy_emplacamento``: per-state stock change against the predecessor."""
-    cur, prev = _pair(spark, root, release_id, previous_id)
-    return gold.snapshot_delta(gold.measures(cur), gold.measures(prev))
+    rows = _tagged(spark, root, release_id, previous_id).where(F.col("uf").isNotNull())
+    return delta_by_side(rows, ["uf"], F.col("is_current")).orderBy("uf")
 
 
 # --- further snapshot analytics -----------------------------------------------------------
@@ -171,54 +200,25 @@ def municipal_delta(
 ) -> DataFrame:
     """Stock change per (state, municipality) against the predecessor; new groups count
     wholly as inflow and groups only in the predecessor are omitted."""
-    cur, prev = _pair(spark, root, release_id, previous_id)
-    keys = ["uf", "municipio"]
-    return delta(
-        _vehicles(cur).where(F.col("uf").isNotNull()),
-        _vehicles(prev).where(F.col("uf").isNotNull()),
-        keys,
-    )
+    rows = _tagged(spark, root, release_id, previous_id).where(F.col("uf").isNotNull())
+    return delta_by_side(rows, ["uf", "municipio"], F.col("is_current"))
 
 
 def maker_delta(
     spark: SparkSession, root: str, release_id: int | None = None, previous_id: int | None = None
 ) -> DataFrame:
     """Stock change per maker; makers found only in the predecessor are kept."""
-    cur, prev = _pair(spark, root, release_id, previous_id)
-    return delta(_vehicles(cur), _vehicles(prev), ["montadora"], keep_previous_only=True)
+    rows = _tagged(spark, root, release_id, previous_id)
+    return delta_by_side(rows, ["montadora"], F.col("is_current"), keep="either")
 
 
 def silver_snapshot_compare(
     spark: SparkSession, root: str, release_id: int | None = None, previous_id: int | None = None
 ) -> DataFrame:
     """Finest-grain change between two snapshots: added, removed and changed groups."""
-    cur, prev = _pair(spark, root, release_id, previous_id)
+    rows = _tagged(spark, root, release_id, previous_id)
     keys = ["uf", "municipio", "montadora", "modelo", "ano_fabricacao"]
-    a = group_total(_vehicles(cur), keys, out="frota_atual")
-    b = group_total(_vehicles(prev), keys, out="frota_anterior").select(
-        *[F.col(k).alias(f"__prev_{k}") for k in keys], "frota_anterior"
-    )
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"__prev_{k}"))
-        cond = term if cond is None else cond & term
-    joined = a.join(b, cond, "full")
-    kind = (
-        F.when(F.col("frota_anterior").isNull(), F.lit("added"))
-        .when(F.col("frota_atual").isNull(), F.lit("removed"))
-        .otherwise(F.lit("changed"))
-    )
-    out = joined.select(
-        *[F.coalesce(F.col(k), F.col(f"__prev_{k}")).alias(k) for k in keys],
-        "frota_atual",
-        "frota_anterior",
-        kind.alias("kind"),
-    )
-    return out.where(
-        F.col("frota_atual").isNull()
-        | F.col("frota_anterior").isNull()
-        | (F.col("frota_atual") != F.col("frota_anterior"))
-    )
+    return delta_by_side(rows, keys, F.col("is_current"), keep="changed")
 
 
 def approx_age_quantiles_by_state(

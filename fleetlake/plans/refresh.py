@@ -35,7 +35,7 @@ from pyspark.sql.utils import AnalysisException
 
 from fleetlake.operators.contracts import ContractError
 from fleetlake.plans import gold
-from fleetlake.plans.fleet import pick_previous, pick_release, release_silver
+from fleetlake.plans.fleet import pair_silver, pick_previous, pick_release, release_silver
 from fleetlake.plans.releases import Release
 from fleetlake.plans.silver import (
     SILVER_COLUMNS,
@@ -74,6 +74,22 @@ def committed_ledger(spark: SparkSession, t: FleetTables, warehouse: str) -> Dat
 
 # --- Gold for one snapshot ------------------------------------------------------------------
 
+def write_gold(
+    spark: SparkSession, base: DataFrame, previous: DataFrame | None, gold_dir: str
+) -> DataFrame:
+    """Write every Gold table derived from roll-ups and return the manifest.
+
+    ``base`` (and ``previous``) are roll-ups of Silver (:func:`gold.rollup`).  Each table
+    replaces its previous copy; the delta is written only with a previous roll-up.  The
+    manifest ``table_name, rows`` lists the tables written, and only those.
+    """
+    manifest = []
+    for name, table in gold.gold_tables(base, previous).items():
+        path = write_table(table, f"{gold_dir}/{name}")
+        manifest.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+
+
 def gold_metrics_job(
     spark: SparkSession,
     current: DataFrame,
@@ -81,12 +97,11 @@ def gold_metrics_job(
     gold_dir: str,
     work_dir: str,
 ) -> DataFrame:
-    """Write the Gold tables of ``current`` (and the delta against ``previous``).
+    """Write the Gold tables of Silver ``current`` (and the delta against ``previous``).
 
     Silver is read once: it is rolled up by state, municipality, maker and model, the
     roll-up is stored under ``work_dir`` (cutting lineage), and every table is derived
-    from it.  Each table replaces its previous copy.  Returns the manifest
-    ``table_name, rows`` of the tables written, and only those.
+    from it.
     """
     write_table(gold.rollup(gold.measures(current)), f"{work_dir}/rollup_current")
     base = spark.read.parquet(f"{work_dir}/rollup_current")
@@ -94,11 +109,7 @@ def gold_metrics_job(
     if previous is not None:
         write_table(gold.rollup(gold.measures(previous)), f"{work_dir}/rollup_previous")
         prev_base = spark.read.parquet(f"{work_dir}/rollup_previous")
-    manifest = []
-    for name, table in gold.gold_tables(base, prev_base).items():
-        path = write_table(table, f"{gold_dir}/{name}")
-        manifest.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+    return write_gold(spark, base, prev_base, gold_dir)
 
 
 def gold_metrics(
@@ -109,14 +120,24 @@ def gold_metrics(
     gold_dir: str | None = None,
 ) -> DataFrame:
     """Write the Gold tables for a release (default the latest) against its predecessor
-    period (when one exists) and return the manifest of tables written."""
+    period (when one exists) and return the manifest of tables written.
+
+    Both snapshots are conformed in one plan and rolled up once, tagged by side.
+    """
     t = FleetTables(spark, root)
     cur = pick_release(t, release_id)
     prev = pick_previous(t, cur, previous_id)
     out = gold_dir or scratch_dir(spark, "gold")
     work = scratch_dir(spark, "gold-work")
-    prev_silver = release_silver(t, prev) if prev is not None else None
-    return gold_metrics_job(spark, release_silver(t, cur), prev_silver, out, work)
+    if prev is None:
+        return gold_metrics_job(spark, release_silver(t, cur), None, out, work)
+    tagged = pair_silver(t, cur, prev)
+    rolled = gold.rollup(gold.measures(tagged, ["is_current"]), by=["is_current"])
+    write_table(rolled, f"{work}/rollup")
+    both = spark.read.parquet(f"{work}/rollup")
+    base = both.where(F.col("is_current")).drop("is_current")
+    previous = both.where(~F.col("is_current")).drop("is_current")
+    return write_gold(spark, base, previous, out)
 
 
 # --- deciding -------------------------------------------------------------------------------

@@ -97,3 +97,52 @@ def test_maker_share_sums_to_one(spark, case):
     root, rel, _ = case
     shares = [r.participacao_pct for r in fleet.maker_share(spark, root, rel.release_id).collect()]
     assert math.isclose(sum(shares), 1.0, rel_tol=1e-9)
+
+
+def _pair_model(spark, root):
+    from fleetlake.plans.releases import predecessor_release
+
+    t = FleetTables(spark, root)
+    cur = latest_release(t.fleet_releases)
+    prev = predecessor_release(t.fleet_releases, cur)
+    out = []
+    for rel in (cur, prev):
+        _, lines, dim, rules = _inputs(spark, root, rel.release_id)
+        out.append(pm.silver(lines, dim, rules, rel.snapshot_year))
+    return out
+
+
+def _sums(rows, key):
+    acc = {}
+    for r in rows:
+        k = key(r)
+        acc[k] = acc.get(k, 0) + (r[5] or 0)
+    return acc
+
+
+def test_pair_deltas_match_model(spark, small):
+    cur, prev = _pair_model(spark, small)
+    a = _sums([r for r in cur if r[0] is not None], lambda r: r[0])
+    b = _sums([r for r in prev if r[0] is not None], lambda r: r[0])
+    want = {k: (v, b.get(k, 0), v - b.get(k, 0)) for k, v in a.items()}
+    got = {r.uf: tuple(r)[1:] for r in fleet.snapshot_delta(spark, small).collect()}
+    assert got == want
+
+    a = _sums(cur, lambda r: r[2])
+    b = _sums(prev, lambda r: r[2])
+    want = {k: (a.get(k, 0), b.get(k, 0), a.get(k, 0) - b.get(k, 0)) for k in set(a) | set(b)}
+    got = {r.montadora: tuple(r)[1:] for r in fleet.maker_delta(spark, small).collect()}
+    assert got == want
+
+    key = lambda r: (r[0], r[1], r[2], r[3], r[4])
+    a, b = _sums(cur, key), _sums(prev, key)
+    want = {}
+    for k in set(a) | set(b):
+        if k not in b:
+            want[k] = (a[k], None, "added")
+        elif k not in a:
+            want[k] = (None, b[k], "removed")
+        elif a[k] != b[k]:
+            want[k] = (a[k], b[k], "changed")
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in fleet.silver_snapshot_compare(spark, small).collect()}
+    assert got == want
