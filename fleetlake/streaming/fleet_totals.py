@@ -16,14 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.text import normalize_text, word_bounded_pattern
-from fleetlake.operators.dimensions import lookup_canonical
+from fleetlake.operators.dimensions import RULES_PER_BROADCAST, lookup_canonical
 from fleetlake.plans.silver import check_dimensions, non_empty_lines, parsed_count
 from fleetlake.session import scratch_dir
 from fleetlake.sources.tables import read_stream, read_table, table_path
 
 
-def running_totals(lines: DataFrame, dim_uf: DataFrame, rules: DataFrame) -> DataFrame:
-    """(release_id, uf, total_veiculos) over the lines Silver keeps, for batch or stream."""
+def running_totals(
+    lines: DataFrame, dim_uf: DataFrame, rules: DataFrame, n_rules: int | None = None
+) -> DataFrame:
+    """(release_id, uf, total_veiculos) over the lines Silver keeps, for batch or stream.
+
+    The rule patterns are broadcast to every task; ``n_rules`` (the validated rule count)
+    must not exceed ``RULES_PER_BROADCAST``.
+    """
+    if n_rules is not None and n_rules > RULES_PER_BROADCAST:
+        raise ValueError(
+            f"{n_rules} rules exceed the {RULES_PER_BROADCAST} that a stream task holds"
+        )
     rows = non_empty_lines(lines).select(
         "release_id",
         normalize_text("uf").alias("__uf_norm"),
@@ -55,13 +65,18 @@ def fleet_stream_totals(
     ``source_path`` defaults to the data folder's ``fleet_bronze`` table; files added to it
     later are picked up by the next run from the same checkpoint.
     """
-    check_dimensions(read_table(spark, root, "dim_uf"), read_table(spark, root, "dim_montadoras"))
+    n_rules = check_dimensions(
+        read_table(spark, root, "dim_uf"), read_table(spark, root, "dim_montadoras")
+    )
     bronze_path = source_path or table_path(root, "fleet_bronze")
     out = output_dir or scratch_dir(spark, "fleet-totals")
     ckpt = checkpoint_dir or f"{out}/_checkpoint"
     stream = read_stream(spark, bronze_path, max_files_per_trigger)
     totals = running_totals(
-        stream, read_table(spark, root, "dim_uf"), read_table(spark, root, "dim_montadoras")
+        stream,
+        read_table(spark, root, "dim_uf"),
+        read_table(spark, root, "dim_montadoras"),
+        n_rules,
     )
     current = f"{out}/current"
 

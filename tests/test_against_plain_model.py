@@ -146,3 +146,22 @@ def test_pair_deltas_match_model(spark, small):
             want[k] = (a[k], b[k], "changed")
     got = {tuple(r)[:5]: tuple(r)[5:] for r in fleet.silver_snapshot_compare(spark, small).collect()}
     assert got == want
+
+
+def test_odd_lines_follow_the_row_rules(spark, data_root, small):
+    """Lines with nulls, repeats and repeated keys, against usable dimensions."""
+    from fleetlake.plans.silver import check_dimensions, conform_lines
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("odd folder not available")
+    t = FleetTables(spark, small)
+    lines_df = spark.read.parquet(f"{odd}/fleet_bronze.parquet")
+    n_rules = check_dimensions(t.dim_uf, t.dim_montadoras)
+    got = conform_lines(lines_df, t.dim_uf, t.dim_montadoras, 2024, n_rules).collect()
+    dim = [(r.uf_original, r.uf_canonica, r.ativo) for r in t.dim_uf.collect()]
+    rules = [(r.rule_order, r.padrao_match, r.montadora_canonica) for r in t.dim_montadoras.collect()]
+    want = pm.silver([r.asDict() for r in lines_df.collect()], dim, rules, 2024)
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
