@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.text import bronze_column_name, canonical_column_name
+from fleetlake.functions.text import (
+    bronze_column_name,
+    canonical_column_name,
+    fold_accents,
+    strip_edges,
+)
 
 
 def _ref(name: str) -> Column:
@@ -69,3 +74,23 @@ def canonical_columns(df: DataFrame) -> DataFrame:
     rejected instead of silently shadowing each other.
     """
     return _rename_all(df, [canonical_column_name(c) for c in df.columns])
+
+
+def normalize_columns(
+    df: DataFrame, sources: dict[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Select ``keep`` plus each ``out`` = normalised text of ``sources[out]``.
+
+    Normalisation is edge trimming, upper-casing and accent folding.  It is planned as two
+    projections: the first (trim, upper-case) compiles to whole-stage code; the second
+    holds only the accent fold, which calls ICU and cannot be compiled, so that the
+    interpreted operator stays as thin as possible.
+    """
+    trimmed = df.select(
+        *[_ref(c) for c in keep],
+        *[F.upper(strip_edges(_ref(src))).alias(f"__trim_{out}") for out, src in sources.items()],
+    )
+    return trimmed.select(
+        *[_ref(c) for c in keep],
+        *[fold_accents(F.col(f"__trim_{out}")).alias(out) for out in sources],
+    )

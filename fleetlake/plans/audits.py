@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import parse_integral
 from fleetlake.functions.text import fold_accents, normalize_text, repair_mojibake
-from fleetlake.operators.cleaning import all_null
+from fleetlake.operators.cleaning import all_null, normalize_columns
 from fleetlake.operators.contracts import assert_unique_key, duplicate_keys
 from fleetlake.operators.dimensions import (
     classify_by_rules,
@@ -28,8 +28,6 @@ from fleetlake.plans.silver import (
     SOURCE_FIELDS,
     label_dictionary,
     non_empty_lines,
-    parsed_count,
-    parsed_year,
     required_field_counts,
 )
 from fleetlake.sources.tables import FleetTables
@@ -86,7 +84,7 @@ def _distinct_values(bronze: DataFrame, columns=TEXT_FIELDS) -> DataFrame:
 def normalize_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every Bronze line with its six text fields trimmed, upper-cased and accent-folded."""
     b = FleetTables(spark, root).fleet_bronze
-    return b.select("release_id", "line_no", *[normalize_text(c).alias(c) for c in SOURCE_FIELDS])
+    return normalize_columns(b, {c: c for c in SOURCE_FIELDS}, keep=["release_id", "line_no"])
 
 
 def fold_accents_values(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +103,8 @@ def repair_encoding_values(spark: SparkSession, root: str) -> DataFrame:
 def lookup_canonical_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line's normalised state spelling and canonical code (null when unmatched)."""
     t = FleetTables(spark, root)
-    lines = t.fleet_bronze.select(
-        "release_id", "line_no", normalize_text("uf").alias("uf_normalized")
+    lines = normalize_columns(
+        t.fleet_bronze, {"uf_normalized": "uf"}, keep=["release_id", "line_no"]
     )
     return lookup_canonical(lines, t.dim_uf, "uf_normalized", "uf").select(
         "release_id", "line_no", "uf_normalized", "uf"
@@ -138,11 +136,16 @@ def extract_residual_labels(spark: SparkSession, root: str) -> DataFrame:
 def coerce_numeric_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line's year and count parsed into integers (null when not integral)."""
     b = FleetTables(spark, root).fleet_bronze
-    return b.select(
+    texts = normalize_columns(
+        b,
+        {"__year": "ano_fabricacao_veiculo_crv", "__count": "qtd_veiculos"},
+        keep=["release_id", "line_no"],
+    )
+    return texts.select(
         "release_id",
         "line_no",
-        parsed_year("ano_fabricacao_veiculo_crv").alias("ano_fabricacao"),
-        parsed_count("qtd_veiculos").alias("quantidade_veiculos"),
+        parse_integral(F.col("__year"), "int").alias("ano_fabricacao"),
+        parse_integral(F.col("__count"), "bigint").alias("quantidade_veiculos"),
     )
 
 
@@ -195,11 +198,14 @@ def empty_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def _line_measures(bronze: DataFrame) -> DataFrame:
     """Non-empty lines with their parsed count, for line and vehicle tallies."""
-    return non_empty_lines(bronze).select(
+    texts = normalize_columns(
+        non_empty_lines(bronze), {"__count": "qtd_veiculos"}, keep=["release_id", "uf", "marca_modelo"]
+    )
+    return texts.select(
         "release_id",
         "uf",
         "marca_modelo",
-        parsed_count("qtd_veiculos").alias("__vehicles"),
+        parse_integral(F.col("__count"), "bigint").alias("__vehicles"),
     )
 
 
@@ -339,14 +345,23 @@ def release_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("line_no").alias("__distinct_lines"),
         _count_if(empty).alias("empty_lines"),
     )
-    rows = non_empty_lines(b).select(
+    texts = normalize_columns(
+        non_empty_lines(b).withColumnRenamed("marca_modelo", "raw_label"),
+        {
+            "__uf_norm": "uf",
+            "__year_text": "ano_fabricacao_veiculo_crv",
+            "__count_text": "qtd_veiculos",
+        },
+        keep=["release_id", "raw_label", "ano_fabricacao_veiculo_crv", "qtd_veiculos"],
+    )
+    rows = texts.select(
         "release_id",
-        normalize_text("uf").alias("__uf_norm"),
-        F.col("marca_modelo").alias("raw_label"),
+        "__uf_norm",
+        "raw_label",
         F.col("ano_fabricacao_veiculo_crv").isNotNull().alias("__has_year"),
-        parsed_year("ano_fabricacao_veiculo_crv").alias("__year"),
+        parse_integral(F.col("__year_text"), "int").alias("__year"),
         F.col("qtd_veiculos").isNotNull().alias("__has_count"),
-        parsed_count("qtd_veiculos").alias("__count"),
+        parse_integral(F.col("__count_text"), "bigint").alias("__count"),
     )
     rows = lookup_canonical(rows, t.dim_uf, "__uf_norm", "__uf", check_unique=False)
     labels = label_dictionary(b, t.dim_montadoras, n_rules)

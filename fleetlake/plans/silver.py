@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import parse_integral, snapshot_age
 from fleetlake.functions.text import normalize_text
-from fleetlake.operators.cleaning import all_null
+from fleetlake.operators.cleaning import all_null, normalize_columns
 from fleetlake.operators.contracts import ContractError, assert_unique_key, enforce_schema
 from fleetlake.operators.dimensions import (
     extract_residual,
@@ -144,15 +144,28 @@ def conform_lines(
     if labels is None:
         labels = stage(label_dictionary(lines, rules, n_rules), "labels")
     year = F.lit(snapshot_year) if isinstance(snapshot_year, int) else snapshot_year
-    rows = non_empty_lines(lines).select(
+    texts = ("uf", "municipio", "ano_fabricacao_veiculo_crv", "qtd_veiculos")
+    with_year = non_empty_lines(lines).select(
         *[F.col(c) for c in keep],
-        normalize_text("uf").alias("__uf_norm"),
-        normalize_text("municipio").alias("municipio"),
+        *texts,
         F.col("marca_modelo").alias("raw_label"),
-        parsed_year("ano_fabricacao_veiculo_crv").alias("ano_fabricacao"),
-        parsed_count("qtd_veiculos").alias("quantidade_veiculos"),
         year.cast("int").alias("__snapshot_year"),
     )
+    folded = normalize_columns(
+        with_year,
+        {f"__n_{c}": c for c in texts},
+        keep=[*keep, "raw_label", "__snapshot_year"],
+    )
+    # Numbers are parsed in a projection of their own, which compiles to whole-stage code.
+    rows = folded.select(
+        *[F.col(c) for c in keep],
+        F.col("__n_uf").alias("__uf_norm"),
+        F.col("__n_municipio").alias("municipio"),
+        "raw_label",
+        parse_integral(F.col("__n_ano_fabricacao_veiculo_crv"), "int").alias("ano_fabricacao"),
+        parse_integral(F.col("__n_qtd_veiculos"), "bigint").alias("quantidade_veiculos"),
+        "__snapshot_year",
+    )
     rows = lookup_canonical(rows, dim_uf, "__uf_norm", "uf", check_unique=False)
     rows = rows.join(labels, "raw_label", "inner")
     rows = rows.withColumn(

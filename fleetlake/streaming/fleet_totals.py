@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.text import normalize_text, word_bounded_pattern
+from fleetlake.functions.numeric import parse_integral
+from fleetlake.functions.text import word_bounded_pattern
+from fleetlake.operators.cleaning import normalize_columns
 from fleetlake.operators.dimensions import RULES_PER_BROADCAST, lookup_canonical
-from fleetlake.plans.silver import check_dimensions, non_empty_lines, parsed_count
+from fleetlake.plans.silver import check_dimensions, non_empty_lines
 from fleetlake.session import scratch_dir
 from fleetlake.sources.tables import read_stream, read_table, table_path
 
@@ -34,11 +36,16 @@ def running_totals(
         raise ValueError(
             f"{n_rules} rules exceed the {RULES_PER_BROADCAST} that a stream task holds"
         )
-    rows = non_empty_lines(lines).select(
+    texts = normalize_columns(
+        non_empty_lines(lines),
+        {"__uf_norm": "uf", "__label": "marca_modelo", "__count": "qtd_veiculos"},
+        keep=["release_id"],
+    )
+    rows = texts.select(
         "release_id",
-        normalize_text("uf").alias("__uf_norm"),
-        normalize_text("marca_modelo").alias("__label"),
-        parsed_count("qtd_veiculos").alias("__vehicles"),
+        "__uf_norm",
+        "__label",
+        parse_integral(F.col("__count"), "bigint").alias("__vehicles"),
     )
     patterns = rules.select(word_bounded_pattern("padrao_match").alias("__pattern"))
     classified = rows.join(
