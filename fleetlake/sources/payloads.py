@@ -276,3 +276,20 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
             "kind"
         ),
     )
+
+
+def read_payload_files(spark, paths, dataset: str | None = None) -> DataFrame:
+    """Payload files in storage as a landed-files table (``binaryFile`` source).
+
+    Gives ``file_id`` (a stable hash of the path), ``dataset``, ``url`` (the path),
+    ``landed_at`` (modification time) and ``content``, ready for :func:`parsed_lines` and
+    :func:`content_hash`.  Plain text and ZIP archives are handled alike downstream.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(dataset).cast("string").alias("dataset"),
+        F.col("path").alias("url"),
+        F.col("modificationTime").alias("landed_at"),
+        "content",
+    )

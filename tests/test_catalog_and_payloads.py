@@ -139,3 +139,16 @@ def test_content_hash_is_md5_of_raw_bytes(spark):
     got = {r.file_id: (r.content_hash, r.bytes) for r in pl.content_hash(files).collect()}
     for r in files.collect():
         assert got[r.file_id] == (hashlib.md5(bytes(r.content)).hexdigest(), len(r.content))
+
+
+def test_files_in_storage_parse_like_landed_payloads(spark, workdir):
+    import os
+
+    text = "\r\n".join([HEADER] + ROWS) + "\r\n"
+    for name, data in (("a.csv", text.encode("latin-1")), ("b.zip", _zip(text.encode("utf-8")))):
+        with open(os.path.join(workdir, name), "wb") as fh:
+            fh.write(data)
+    files = pl.read_payload_files(spark, workdir, dataset="d")
+    rows = pl.scan_landed_payloads(files, pl.parsed_lines(files)).collect()
+    assert len(rows) == 2 * len(ROWS)
+    assert len({r.file_id for r in rows}) == 2
