@@ -19,6 +19,7 @@ from fleetlake.operators.metrics import (
     group_total,
     share_of_total,
     top_within,
+    weighted_mean,
     weighted_quantiles,
 )
 from fleetlake.plans import gold
@@ -139,6 +140,18 @@ def _vehicles(silver: DataFrame) -> DataFrame:
     return silver.withColumn("vehicles", F.col("quantidade_veiculos"))
 
 
+def maker_age_profile(spark: SparkSession, root: str, release_id: int | None = None) -> DataFrame:
+    """Vehicles and vehicle-weighted mean age per maker, oldest fleets first.
+
+    All Silver rows count (null states included); as in the state profile, rows with an
+    unknown age add weight to the denominator only and the mean is null for a zero total.
+    """
+    m = gold.measures(_silver(spark, root, release_id))
+    return weighted_mean(m, ["montadora"]).orderBy(
+        F.col("idade_media").desc_nulls_last(), F.col("montadora").asc()
+    )
+
+
 def maker_share_by_state(spark: SparkSession, root: str, release_id: int | None = None) -> DataFrame:
     """Each maker's vehicles and share within each state's fleet."""
     s = _vehicles(_silver(spark, root, release_id)).where(F.col("uf").isNotNull())

@@ -165,3 +165,20 @@ def test_odd_lines_follow_the_row_rules(spark, data_root, small):
     rules = [(r.rule_order, r.padrao_match, r.montadora_canonica) for r in t.dim_montadoras.collect()]
     want = pm.silver([r.asDict() for r in lines_df.collect()], dim, rules, 2024)
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_maker_age_profile_matches_model(spark, case):
+    _usable(case)
+    root, rel, expected = case
+    acc = {}
+    for _uf, _m, maker, _mo, _y, q, age in expected:
+        t, w = acc.get(maker, (0, 0))
+        acc[maker] = (t + (q or 0), w + (age * q if age is not None and q is not None else 0))
+    got = {r.montadora: (r.total_veiculos, r.idade_media) for r in fleet.maker_age_profile(spark, root, rel.release_id).collect()}
+    assert set(got) == set(acc)
+    for maker, (t, w) in acc.items():
+        assert got[maker][0] == t
+        if t == 0:
+            assert got[maker][1] is None
+        else:
+            assert math.isclose(got[maker][1], w / t, rel_tol=1e-12)
