@@ -13,14 +13,22 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared folder for intermediate tables.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set; otherwise a
+    folder under the session's warehouse directory, where Spark itself keeps managed
+    tables.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        configured = f"{warehouse.rstrip('/')}/_fleetlake_checkpoints"
     return configured.rstrip("/")
 
 
