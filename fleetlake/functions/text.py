@@ -126,14 +126,6 @@ def remove_whole_word(text: Column | str, word: Column | str) -> Column:
     return F.regexp_replace(_col(text), pattern, F.lit(""))
 
 
-def slugify(name: Column | str, default: str) -> Column:
-    """Lower-case and turn each space character into ``_``; other characters stay.
-
-    A null name gives ``default``.
-    """
-    return F.coalesce(F.translate(F.lower(_col(name)), " ", "_"), F.lit(default))
-
-
 # --- header names (metadata handled on the driver, one string per column) -------------
 
 def fold_accents_py(value: str) -> str:

@@ -137,11 +137,3 @@ def extract_residual(
         strip_edges(F.translate(remove_whole_word(label, maker), "/", " "))
     )
     return df.withColumn(out, residual)
-
-
-def label_catalog(labels: DataFrame, rules: DataFrame, label: str = "marca_modelo") -> DataFrame:
-    """Distinct labels with their maker and residual model; unclassified labels have nulls."""
-    classified = classify_by_rules(labels, rules, label=label, out="montadora")
-    return extract_residual(classified, label=label).withColumn(
-        "modelo", F.when(F.col("montadora").isNotNull(), F.col("modelo"))
-    )

@@ -65,16 +65,6 @@ def non_empty_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~all_null(list(SOURCE_FIELDS)))
 
 
-def parsed_year(c: Column | str) -> Column:
-    """Year of manufacture from its source text (normalised, then parsed as ``int``)."""
-    return parse_integral(normalize_text(c), "int")
-
-
-def parsed_count(c: Column | str) -> Column:
-    """Vehicle count from its source text (normalised, then parsed as ``bigint``)."""
-    return parse_integral(normalize_text(c), "bigint")
-
-
 # --- release-level checks -----------------------------------------------------------------
 
 def required_field_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
