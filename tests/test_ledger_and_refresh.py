@@ -17,6 +17,7 @@ T0 = dt.datetime(2025, 1, 1)
 
 
 def test_previous_committed_equals_brute_force(spark):
+    # made-up ledger entries for the test
     ledger = spark.createDataFrame(
         [
             (0, "d", 1, "h1", "d_2025_01", T0),
