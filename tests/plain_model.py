@@ -110,3 +110,66 @@ def pareto(rows):
         run += t
         out.append((model, t, i, run / g if g else None))
     return out
+
+
+# --- payloads ---------------------------------------------------------------------------------
+
+NULL_TOKENS = {
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+}
+RENAMES = {
+    "UF": "uf",
+    "MUNICIPIO": "municipio",
+    "MARCA_MODELO": "marca_modelo",
+    "ANO_FABRICACAO_VEICULO_CRV": "ano_fabricacao",
+    "QTD_VEICULOS": "quantidade_veiculos",
+}
+REQUIRED = ["ano_fabricacao", "marca_modelo", "municipio", "quantidade_veiculos", "uf"]
+
+
+def payload_lines(data):
+    import io
+    import zipfile
+
+    if data[:4] == b"PK\x03\x04":
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            data = z.read(z.namelist()[0])
+    try:
+        text = data.decode("utf-8")
+    except UnicodeDecodeError:
+        text = data.decode("latin-1")
+    if text.startswith("\ufeff"):
+        text = text[1:]
+    parts = text.split("\n")
+    if parts and parts[-1] == "":
+        parts.pop()
+    return [p[:-1] if p.endswith("\r") else p for p in parts]
+
+
+def canonical(raw):
+    bronze = raw.strip().lower().replace(" ", "_")
+    name = fold(bronze.upper()).replace(".", "")
+    return RENAMES.get(name, name)
+
+
+def scan_payload(data):
+    """(header names, rows of the five columns, field counts, missing, rejected)."""
+    lines = payload_lines(data)
+    if not lines:
+        return [], [], [], list(REQUIRED), True
+    header = lines[0].split(";")
+    names = [canonical(h) for h in header]
+    pos = {c: names.index(c) for c in REQUIRED if c in names}
+    rows, counts = [], []
+    for i, line in enumerate(lines[1:], start=1):
+        fields = line.split(";")
+        counts.append((i, len(fields)))
+        cells = {}
+        for c in REQUIRED:
+            v = fields[pos[c]] if c in pos and pos[c] < len(fields) else None
+            cells[c] = None if v is None or v in NULL_TOKENS else v
+        rows.append((i, cells))
+    missing = [c for c in REQUIRED if c not in pos or all(r[c] is None for _, r in rows)]
+    long_line = any(n > len(header) for _, n in counts)
+    return header, rows, counts, missing, long_line or bool(missing)
