@@ -153,3 +153,23 @@ def test_histories(spark, small, model):
         for r in history.snapshot_delta_history(spark, small).collect()
     }
     assert got == want
+
+
+def test_running_totals_match_model(spark, small):
+    from fleetlake.plans.silver import check_dimensions
+    from fleetlake.streaming.fleet_totals import running_totals
+
+    t = FleetTables(spark, small)
+    dim = [(r.uf_original, r.uf_canonica, r.ativo) for r in t.dim_uf.collect()]
+    rules = [(r.rule_order, r.padrao_match, r.montadora_canonica) for r in t.dim_montadoras.collect()]
+    lines = {}
+    for r in t.fleet_bronze.collect():
+        lines.setdefault(r.release_id, []).append(r.asDict())
+    want = {}
+    for rid, mine in lines.items():
+        for row in pm.silver(mine, dim, rules, 2024):
+            if row[0] is not None:
+                want[(rid, row[0])] = want.get((rid, row[0]), 0) + (row[5] or 0)
+    n = check_dimensions(t.dim_uf, t.dim_montadoras)
+    got = {(r.release_id, r.uf): r.total_veiculos for r in running_totals(t.fleet_bronze, t.dim_uf, t.dim_montadoras, n).collect()}
+    assert got == want

@@ -98,3 +98,28 @@ def test_bronze_ingest_statuses(spark, folder, files):
             want[ds] = ("landed", name, res["url"], h, slug, len(model[1]))
     got = {r.dataset: tuple(r)[1:] for r in ingest.bronze_ingest(spark, folder).collect()}
     assert got == want
+
+
+def test_landed_stream_statuses(spark, folder, files, workdir):
+    from fleetlake.streaming.landed_ingest import landed_files_stream_ingest
+
+    ledger = spark.read.parquet(f"{folder}/load_ledger.parquet").collect()
+    latest = {}
+    for e in sorted(ledger, key=lambda e: e.seq):
+        latest[e.dataset] = e.content_hash
+    want = {}
+    for fid, (ds, _url, landed_at, data) in sorted(files.items(), key=lambda kv: (kv[1][2], kv[0])):
+        h = hashlib.md5(data).hexdigest()
+        model = pm.scan_payload(data)
+        if latest.get(ds) == h:
+            want[fid] = (ds, h, "unchanged", 0)
+        elif model[4]:
+            want[fid] = (ds, h, "rejected", 0)
+        else:
+            want[fid] = (ds, h, "landed", len(model[1]))
+            latest[ds] = h
+    got = {
+        r.file_id: tuple(r)[1:]
+        for r in landed_files_stream_ingest(spark, folder, output_dir=os.path.join(workdir, "s")).collect()
+    }
+    assert got == want
