@@ -29,7 +29,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -85,8 +85,10 @@ def write_gold(
     """
     manifest = []
     for name, table in gold.gold_tables(base, previous).items():
-        path = write_table(table, f"{gold_dir}/{name}")
-        manifest.append((name, spark.read.parquet(path).count()))
+        # The row count is observed while the table is written; no second read.
+        seen = Observation(f"gold-{name}")
+        write_table(table.observe(seen, F.count(F.lit(1)).alias("rows")), f"{gold_dir}/{name}")
+        manifest.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
