@@ -333,7 +333,8 @@ def incremental_refresh(
     release_id: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Refresh one release (default the latest published) into ``warehouse``.
+    """Run one release (default the latest published) through the hash gate, rerun guard and
+    predecessor search, write its Silver and Gold, and commit the ledger last.
 
     Returns one row: ``release_id, status ('committed' or 'unchanged'), snapshot,
     previous_snapshot, silver_rows, gold_tables``.  Fails, changing nothing, when the
@@ -366,7 +367,7 @@ BACKFILL_SCHEMA = (
 
 
 def history_backfill(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Replay every release in publication order through the refresh rules.
+    """Replay every release in publication order through the refresh; one outcome per release.
 
     Each release sees the ledger left by the ones before it (its own commits included); a
     conflict is recorded and the sequence continues.  Silver and Gold are written for

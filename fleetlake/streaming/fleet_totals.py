@@ -67,7 +67,10 @@ def fleet_stream_totals(
     max_files_per_trigger: int = 1,
     source_path: str | None = None,
 ) -> DataFrame:
-    """Run the stream over everything landed so far and return the current totals.
+    """Vehicles per release and canonical state, kept current by a stream over Bronze lines.
+
+    Runs the stream over everything landed so far (late corrections count, nothing counts
+    twice after a restart) and returns the current totals.
 
     ``source_path`` defaults to the data folder's ``fleet_bronze`` table; files added to it
     later are picked up by the next run from the same checkpoint.
