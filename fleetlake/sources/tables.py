@@ -48,12 +48,18 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     A table stored as a folder of part files is watched as it is; a table stored as a
     single file is watched through its parent folder, filtered to that file name.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return str(hpath.getParent()), hpath.getName()
-    return path, None
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_file = fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+        parent, name = str(hpath.getParent()), hpath.getName()
+    except Exception:  # sessions without a local SparkContext: local paths only
+        import os
+
+        is_file = os.path.isfile(path)
+        parent, name = os.path.dirname(path.rstrip("/")), os.path.basename(path.rstrip("/"))
+    return (parent, name) if is_file else (path, None)
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
