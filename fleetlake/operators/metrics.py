@@ -77,6 +77,20 @@ def share_of_total(
     return grouped.withColumn(out, F.try_divide(F.col(total), denom).cast("double"))
 
 
+def magnitude_bucket(c: Column) -> Column:
+    """Order-preserving bucket of an integer: ``sign * (floor(log2 |c|) + 1)``, 0 for 0.
+
+    Larger values never fall in a smaller bucket, and a ``bigint`` has at most 64 buckets
+    on each side of zero, so a table of buckets has at most 129 rows per group.
+    """
+    return (
+        F.when(c > 0, F.floor(F.log2(c)) + 1)
+        .when(c == 0, F.lit(0))
+        .otherwise(-(F.floor(F.log2(-c)) + 1))
+        .cast("int")
+    )
+
+
 def pareto(
     totals: DataFrame,
     key: str,
@@ -89,29 +103,53 @@ def pareto(
     """Rank keys 1..n by ``total`` descending (ties by key ascending) with cumulative share.
 
     A global window would move every row into one task.  Instead the ranks come from a
-    histogram of totals: it has one row per distinct total (few, since non-negative
-    integer totals summing to S take at most about sqrt(2S) distinct values); a window over
-    it gives, for each total, how many rows and how much weight rank before it.  Each row's
-    rank is then that offset plus its position among the rows of equal total, and its
-    cumulative sum is the weight before plus position times total.  The result equals the
-    plain ``row_number``/running-sum window exactly.  With ``by`` (e.g. a release id) the
-    curve is computed independently per group and the grand total is the group's total.
+    histogram of totals (one row per distinct total), whose running counts and sums are a
+    two-level prefix sum: the histogram is cut into order-preserving magnitude buckets
+    (at most 129 per group, so their own running sums are a window over a bounded table),
+    and within each bucket a window runs in parallel with the others.  Each row's rank is
+    the rows ranked before its total plus its position among the rows of equal total, and
+    its cumulative sum is the weight before plus position times total.  The result equals
+    the plain ``row_number``/running-sum window exactly.  With ``by`` (e.g. a release id)
+    the curve is computed independently per group and the grand total is the group's.
     """
     by = list(by)
-    hist = totals.groupBy(*by, total).agg(F.count(F.lit(1)).alias("__n"))
-    before = (
+    hist = totals.groupBy(*by, total).agg(F.count(F.lit(1)).alias("__n")).withColumn(
+        "__bucket", magnitude_bucket(F.col(total))
+    )
+    weight = F.col(total) * F.col("__n")
+    buckets = hist.groupBy(*by, "__bucket").agg(
+        F.sum("__n").alias("__bn"), F.sum(weight).alias("__bw")
+    )
+    earlier = (
         Window.partitionBy(*by)
+        .orderBy(F.col("__bucket").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    buckets = buckets.select(
+        *by,
+        "__bucket",
+        F.coalesce(F.sum("__bn").over(earlier), F.lit(0)).alias("__bucket_rows"),
+        F.coalesce(F.sum("__bw").over(earlier), F.lit(0)).alias("__bucket_sum"),
+        F.sum("__bw").over(Window.partitionBy(*by)).alias("__grand"),
+    )
+    inside = (
+        Window.partitionBy(*by, "__bucket")
         .orderBy(F.col(total).desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     hist = hist.select(
         *by,
         total,
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__rows_before"),
-        F.coalesce(F.sum(F.col(total) * F.col("__n")).over(before), F.lit(0)).alias(
-            "__sum_before"
-        ),
-        F.sum(F.col(total) * F.col("__n")).over(Window.partitionBy(*by)).alias("__grand"),
+        "__bucket",
+        F.coalesce(F.sum("__n").over(inside), F.lit(0)).alias("__inner_rows"),
+        F.coalesce(F.sum(weight).over(inside), F.lit(0)).alias("__inner_sum"),
+    ).join(buckets, [*by, "__bucket"], "inner")
+    hist = hist.select(
+        *by,
+        total,
+        (F.col("__bucket_rows") + F.col("__inner_rows")).alias("__rows_before"),
+        (F.col("__bucket_sum") + F.col("__inner_sum")).alias("__sum_before"),
+        "__grand",
     )
     if grand is None:
         grand = F.col("__grand")
