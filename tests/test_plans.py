@@ -25,3 +25,11 @@ def test_dimension_lookup_is_broadcast(spark, small):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final or "BroadcastNestedLoopJoin" in final
+
+
+def test_fact_rows_are_never_shuffled_for_a_join(spark, small):
+    df = fleet.state_profile(spark, small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in final and "ShuffledHashJoin" not in final
+    assert final.count("BroadcastHashJoin") >= 2
