@@ -58,6 +58,28 @@ FROM nxt n LEFT JOIN fleet_bronze b ON b.release_id = n.release_id
 GROUP BY n.release_id
 """
 
+EMPTY_COLUMNS_SQL = """
+WITH c AS (
+  SELECT release_id,
+         count(uf) AS n_uf, count(municipio) AS n_municipio, count(marca_modelo) AS n_marca_modelo,
+         count(ano_fabricacao_veiculo_crv) AS n_ano, count(qtd_veiculos) AS n_qtd, count(obs) AS n_obs
+  FROM fleet_bronze GROUP BY release_id
+), e AS (
+  SELECT r.release_id,
+         list_sort(list_filter([
+           CASE WHEN coalesce(c.n_ano, 0) = 0 THEN 'ano_fabricacao_veiculo_crv' END,
+           CASE WHEN coalesce(c.n_marca_modelo, 0) = 0 THEN 'marca_modelo' END,
+           CASE WHEN coalesce(c.n_municipio, 0) = 0 THEN 'municipio' END,
+           CASE WHEN coalesce(c.n_obs, 0) = 0 THEN 'obs' END,
+           CASE WHEN coalesce(c.n_qtd, 0) = 0 THEN 'qtd_veiculos' END,
+           CASE WHEN coalesce(c.n_uf, 0) = 0 THEN 'uf' END
+         ], lambda x: x IS NOT NULL)) AS empty
+  FROM fleet_releases r LEFT JOIN c ON c.release_id = r.release_id
+)
+SELECT release_id, empty, len(list_filter(empty, lambda x: x <> 'obs')) > 0 AS fails_required
+FROM e
+"""
+
 DUPLICATE_ACTIVE_KEYS_SQL = """
 SELECT uf_original, CAST(count(*) AS BIGINT) AS rows
 FROM dim_uf
