@@ -26,6 +26,34 @@ SELECT release_id, dataset,
 FROM fleet_releases
 """
 
+CATALOG_RESOURCES_SQL = """
+WITH r AS (SELECT DISTINCT reply_id, dataset, fetched_at, body FROM portal_replies),
+ok AS (
+  SELECT * FROM r
+  WHERE json_valid(body)
+    AND json_type(body, '$.success') = 'BOOLEAN'
+    AND json_extract_string(body, '$.success') = 'true'
+),
+pos AS (
+  SELECT reply_id, dataset, fetched_at, body,
+         unnest(range(CAST(coalesce(json_array_length(body, '$.result.resources'), 0) AS BIGINT)))
+           AS position
+  FROM ok
+)
+SELECT reply_id, dataset, fetched_at, CAST(position AS INTEGER) AS position,
+       json_extract_string(body, '$.result.resources[' || position || '].id') AS resource_id,
+       json_extract_string(body, '$.result.resources[' || position || '].name') AS name,
+       json_extract_string(body, '$.result.resources[' || position || '].url') AS url,
+       json_extract_string(body, '$.result.resources[' || position || '].format') AS format,
+       json_extract_string(body, '$.result.resources[' || position || '].created') AS created
+FROM pos
+"""
+
+VALID_RESOURCES_SQL = f"""
+SELECT * FROM ({CATALOG_RESOURCES_SQL}) AS resources
+WHERE url IS NOT NULL AND url <> '' AND format IS NOT NULL AND format <> ''
+"""
+
 LEDGER_STATE_SQL = """
 SELECT dataset, max(seq) AS seq, arg_max(content_hash, seq) AS content_hash,
        arg_max(snapshot, seq) AS snapshot, arg_max(committed_at, seq) AS committed_at,
