@@ -54,6 +54,18 @@ SELECT * FROM ({CATALOG_RESOURCES_SQL}) AS resources
 WHERE url IS NOT NULL AND url <> '' AND format IS NOT NULL AND format <> ''
 """
 
+LATEST_RESOURCE_SQL = f"""
+WITH v AS ({VALID_RESOURCES_SQL}),
+b AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY reply_id ORDER BY coalesce(created, '') DESC, position ASC) AS rn
+  FROM v
+)
+SELECT reply_id, dataset, position, name, url, format, created,
+       coalesce(replace(lower(name), ' ', '_'), 'frota_renavam') AS slug
+FROM b WHERE rn = 1
+"""
+
 LEDGER_STATE_SQL = """
 SELECT dataset, max(seq) AS seq, arg_max(content_hash, seq) AS content_hash,
        arg_max(snapshot, seq) AS snapshot, arg_max(committed_at, seq) AS committed_at,
