@@ -66,6 +66,26 @@ SELECT reply_id, dataset, position, name, url, format, created,
 FROM b WHERE rn = 1
 """
 
+CATALOG_CHANGES_SQL = f"""
+WITH res AS ({CATALOG_RESOURCES_SQL}),
+with_url AS (SELECT * FROM res WHERE url IS NOT NULL AND url <> ''),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY reply_id, url ORDER BY position) AS rn FROM with_url
+  ) WHERE rn = 1
+),
+replies AS (SELECT DISTINCT reply_id, dataset, fetched_at FROM res),
+prev AS (
+  SELECT reply_id,
+         lag(reply_id) OVER (PARTITION BY dataset ORDER BY fetched_at, reply_id) AS prev_reply
+  FROM replies
+)
+SELECT f.dataset, f.reply_id, f.fetched_at, f.position, f.url, f.name, f.created
+FROM firsts f JOIN prev p ON p.reply_id = f.reply_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM with_url w WHERE w.reply_id = p.prev_reply AND w.url = f.url)
+"""
+
 LEDGER_STATE_SQL = """
 SELECT dataset, max(seq) AS seq, arg_max(content_hash, seq) AS content_hash,
        arg_max(snapshot, seq) AS snapshot, arg_max(committed_at, seq) AS committed_at,
