@@ -7,6 +7,7 @@ temporary folder, so they survive the loss of an executor.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
+        if not spark.conf.get("spark.master", "local").startswith("local") and re.match(
+            r"file:|/", warehouse
+        ):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set and the warehouse is a local folder; executors "
+                "need a folder that they share"
+            )
         configured = f"{warehouse.rstrip('/')}/_fleetlake_checkpoints"
     return configured.rstrip("/")
 
