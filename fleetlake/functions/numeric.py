@@ -14,30 +14,28 @@ from pyspark.sql import functions as F
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(E[+-]?[0-9]+)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
-_RANGES = {
-    "int": (-(2**31), 2**31 - 1),
-    "bigint": (-(2**63), 2**63 - 1),
-}
+TARGETS = ("int", "bigint")
 
 
 def parse_integral(text: Column, target: str = "bigint") -> Column:
     """Parse normalised numeric text into ``int`` or ``bigint``; null when not integral.
 
-    Plain integers are cast exactly; forms with a point or an exponent go through
-    ``double`` and are kept when the value is finite, integral and inside the range.
+    Plain integers are cast as they are.  In forms with a point or an exponent, the exponent
+    moves the point through the digits: the number is integral if only zeros follow it, and
+    the digits before it are cast, so no value is rounded on the way.
     """
-    if target not in _RANGES:
+    if target not in TARGETS:
         raise ValueError(f"unsupported target type {target!r}")
-    low, high = _RANGES[target]
-    as_double = text.try_cast("double")
-    integral_double = (
-        (F.floor(as_double) == as_double)
-        & (as_double >= F.lit(float(low)))
-        & (as_double <= F.lit(float(high)))
-    )
-    return (
-        F.when(text.rlike(PLAIN_INTEGER), text.try_cast(target))
-        .when(text.rlike(NUMBER) & integral_double, as_double.try_cast(target))
+    parts = r"^([+-]?)0*([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+    sign, whole, fraction, exponent = (F.regexp_extract(text, parts, i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    point = F.length(whole) + F.greatest(F.least(shift, F.lit(10_000)), F.lit(-10_000))
+    before = F.rpad(F.substring(digits, F.lit(1), F.greatest(point, F.lit(0))), point, F.lit("0"))
+    after = F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits))
+    shifted = F.when(digits.rlike("^0*$"), F.lit("0")).when(after.rlike("^0*$"), before)
+    return F.when(text.rlike(PLAIN_INTEGER), text.try_cast(target)).when(
+        text.rlike(NUMBER), F.concat(sign, shifted).try_cast(target)
     )
 
 

@@ -99,7 +99,7 @@ def repair_mojibake(c: Column | str) -> Column:
     they stand for form valid UTF-8; otherwise the value is returned unchanged.
     """
     c = _col(c)
-    latin1_only = c.rlike(r"^[\x{0}-\x{FF}]*$")
+    latin1_only = c.rlike(r"^[\x{0}-\x{FF}]*\z")
     repaired = F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string"))
     return F.when(latin1_only, F.coalesce(repaired, c)).otherwise(c)
 

@@ -6,15 +6,11 @@ falls back to a shuffle join otherwise (AQE splits skewed keys there).
 
 Rule classification is a theta join: each distinct label is tested against every rule's
 regular expression.  It runs on distinct labels, never on fact rows, so the regex work is
-labels x rules.  The rule table is counted first; it is broadcast whole when it has at most
-``RULES_PER_BROADCAST`` rows and otherwise split into broadcast chunks whose matches are
-unioned, so any number of rules is handled exactly.
+labels x rules.  The planner chooses the join by the real size of the rule table.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +22,6 @@ from fleetlake.functions.text import (
 )
 from fleetlake.operators.contracts import ContractError, assert_unique_key
 
-RULES_PER_BROADCAST = 20_000
-
 
 def active_rows(dim: DataFrame, active: str = "ativo") -> DataFrame:
     """Rows whose active flag is true; false and null rows are ignored."""
@@ -82,26 +76,24 @@ def validate_rules(
     return int(row["n"])
 
 
-def rule_matches(labels: DataFrame, label: str, rules: DataFrame, n_rules: int) -> DataFrame:
-    """(label, maker, order) for every rule matching a label, plus unmatched labels."""
+def rule_matches(labels: DataFrame, label: str, rules: DataFrame) -> DataFrame:
+    """The labels with ``__maker`` and ``__order`` of every rule that matches, null if none does.
+
+    Only distinct labels meet the rules.  The planner picks the join by the real size of the
+    rule table, which may have any number of rows.
+    """
     prepared = rules.select(
         word_bounded_pattern("padrao_match").alias("__pattern"),
         F.col("montadora_canonica").alias("__maker"),
         F.col("rule_order").alias("__order"),
     )
-    cond = F.regexp_like(F.col(label), F.col("__pattern"))
-    if n_rules <= RULES_PER_BROADCAST:
-        return labels.join(F.broadcast(prepared), cond, "left")
-    chunks = math.ceil(n_rules / RULES_PER_BROADCAST)
-    prepared = prepared.withColumn("__chunk", F.pmod(F.hash("__order"), F.lit(chunks)))
-    parts = [
-        labels.join(F.broadcast(prepared.where(F.col("__chunk") == i).drop("__chunk")), cond, "left")
-        for i in range(chunks)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = (
+        labels.select(F.col(label).alias("__text"))
+        .distinct()
+        .join(prepared, F.regexp_like(F.col("__text"), F.col("__pattern")))
+        .drop("__pattern")
+    )
+    return labels.join(found, F.col(label) == F.col("__text"), "left").drop("__text")
 
 
 def classify_by_rules(
@@ -119,9 +111,10 @@ def classify_by_rules(
     word characters.  Labels no rule matches get a null ``out``.  ``labels`` should already
     be distinct; null labels are dropped.
     """
-    n_rules = validate_rules(rules) if validate else RULES_PER_BROADCAST
+    if validate:
+        validate_rules(rules)
     distinct = labels.select(label).where(F.col(label).isNotNull()).distinct()
-    matched = rule_matches(distinct, label, rules, n_rules)
+    matched = rule_matches(distinct, label, rules)
     return matched.groupBy(label).agg(F.max_by("__maker", "__order").alias(out))
 
 

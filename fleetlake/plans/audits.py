@@ -288,7 +288,7 @@ def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("label")
         .agg(F.sum("lines").alias("lines"))
     )
-    matches = rule_matches(per_label, "label", rules, n_rules).where(F.col("__order").isNotNull())
+    matches = rule_matches(per_label, "label", rules).where(F.col("__order").isNotNull())
     winner = matches.groupBy("label").agg(F.max("__order").alias("__winner"))
     scored = matches.join(winner, "label").withColumn(
         "__won", F.col("__order") == F.col("__winner")

@@ -80,8 +80,10 @@ def pair_silver(t: FleetTables, current: Release, previous: Release) -> DataFram
         F.col("release_id") == F.lit(current.release_id), F.lit(current.snapshot_year)
     ).otherwise(F.lit(previous.snapshot_year))
     rows = conform_lines(lines, t.dim_uf, t.dim_montadoras, year, n_rules, keep=["release_id"])
-    same = current.release_id == previous.release_id
-    flag = F.lit(True) if same else F.col("release_id") == F.lit(current.release_id)
+    if current.release_id == previous.release_id:  # the same rows stand on both sides
+        flag = F.explode(F.array(F.lit(True), F.lit(False)))
+    else:
+        flag = F.col("release_id") == F.lit(current.release_id)
     return rows.withColumn("is_current", flag).withColumn("vehicles", F.col("quantidade_veiculos"))
 
 

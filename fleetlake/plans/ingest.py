@@ -317,24 +317,19 @@ def bronze_ingest(
     """Land the newest changed payload of each catalog dataset as a raw Bronze table.
 
     One Bronze table per landed dataset, named by its resource slug, replaces its earlier
-    copy (``<bronze_dir>/bronze_name=<slug>``); unchanged payloads are skipped without
+    copy (``<bronze_dir>/dataset=<dataset>/bronze_name=<slug>``); unchanged payloads are skipped without
     writing and the ledger is not touched.  Returns one status row per dataset.
     """
     t = FleetTables(spark, root)
     target = bronze_dir or scratch_dir(spark, "bronze")
     plan = staged(spark, ingest_plan(t), "ingest-plan")
-    candidates = plan.where(F.col("status") == "candidate").select("file_id", "slug")
+    candidates = plan.where(F.col("status") == "candidate").select("file_id", "dataset", "slug")
     files = t.landed_files.join(candidates.select("file_id"), "file_id", "left_semi")
     parsed = staged_lines(spark, files)
     rows = pl.scan_landed_payloads(files, parsed)
-    landed = rows.join(candidates, "file_id").withColumnRenamed("slug", "bronze_name")
-    write_table(landed, target, partition_by=["bronze_name"], replace_partitions=True)
-    counts = (
-        spark.read.parquet(target)
-        .join(candidates.select("file_id"), "file_id", "left_semi")
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("__lines"))
-    )
+    landed = rows.drop("dataset").join(candidates, "file_id").withColumnRenamed("slug", "bronze_name")
+    write_table(landed, target, partition_by=["dataset", "bronze_name"], replace_partitions=True)
+    counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("__lines"))
     accepted = pl.payload_checks(files, parsed).select("file_id", "reason")
     out = plan.join(accepted.withColumnRenamed("reason", "__reject"), "file_id", "left").join(
         counts, "file_id", "left"

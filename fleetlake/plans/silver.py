@@ -105,7 +105,7 @@ def label_dictionary(lines: DataFrame, rules: DataFrame, n_rules: int) -> DataFr
         F.col("raw_label").isNotNull()
     ).distinct()
     normalised = raw.select("raw_label", normalize_text("raw_label").alias("label"))
-    matched = rule_matches(normalised, "label", rules, n_rules)
+    matched = rule_matches(normalised, "label", rules)
     best = matched.groupBy("raw_label", "label").agg(
         F.max_by("__maker", "__order").alias("montadora")
     )

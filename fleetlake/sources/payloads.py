@@ -118,8 +118,9 @@ def payload_lines(payloads: DataFrame) -> DataFrame:
 
 # One field per match: a separator, then a quoted field (with "" escapes, and any trailing
 # text) or a run of non-separators.  The line gets a leading separator so that every match
-# consumes one and an empty first field is not skipped.
-_FIELD = r';("(?:[^"]|"")*"[^;]*|[^;]*)'
+# consumes one and an empty first field is not skipped.  Possessive quantifiers keep the
+# matcher from stacking up a frame per character of a long field.
+_FIELD = r';("[^"]*+(?:""[^"]*+)*+"[^;]*+|[^;]*+)'
 
 
 def raw_fields(line: Column) -> Column:
@@ -129,7 +130,7 @@ def raw_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Strip the surrounding quotes of a quoted field and undo ``""`` escapes."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
+    quoted = field.rlike(r'(?s)^".*"\z') & (F.length(field) >= 2)
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 

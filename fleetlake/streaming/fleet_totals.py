@@ -1,13 +1,10 @@
 """Vehicles per release and canonical state, kept current while Bronze lines land.
 
-Bronze lines are read as a file stream.  Each line goes through Silver's row rules, which
-are all stateless: normalisation, the state lookup (a stream-static join with the active
-state dimension) and classification (a stream-static semi-join with the broadcast maker
-rules — only whether some rule matches matters for the totals).  The running totals are a
-streaming aggregation whose state lives in the checkpoint, so after a restart no line
-counts twice; late correction lines simply update their release's totals (no watermark
-drops them).  Every micro-batch replaces the serving copy of the totals with the complete
-result, which makes the sink idempotent when a batch is replayed.
+Bronze lines are read as a file stream.  Each micro-batch goes through Silver's row rules: its
+distinct labels are classified once, and its vehicles are summed by release and state.  The
+sums are stored under the number of the batch, so a batch that is replayed after a failure
+replaces its own sums and no line counts twice.  The totals are the sums of all batches; late
+correction lines are in the batch that they land in.
 """
 
 from __future__ import annotations
@@ -18,24 +15,14 @@ from pyspark.sql import functions as F
 from fleetlake.functions.numeric import parse_integral
 from fleetlake.functions.text import word_bounded_pattern
 from fleetlake.operators.cleaning import normalize_columns
-from fleetlake.operators.dimensions import RULES_PER_BROADCAST, lookup_canonical
+from fleetlake.operators.dimensions import lookup_canonical
 from fleetlake.plans.silver import check_dimensions, non_empty_lines
 from fleetlake.session import scratch_dir
 from fleetlake.sources.tables import read_stream, read_table, table_path
 
 
-def running_totals(
-    lines: DataFrame, dim_uf: DataFrame, rules: DataFrame, n_rules: int | None = None
-) -> DataFrame:
-    """(release_id, uf, total_veiculos) over the lines Silver keeps, for batch or stream.
-
-    The rule patterns are broadcast to every task; ``n_rules`` (the validated rule count)
-    must not exceed ``RULES_PER_BROADCAST``.
-    """
-    if n_rules is not None and n_rules > RULES_PER_BROADCAST:
-        raise ValueError(
-            f"{n_rules} rules exceed the {RULES_PER_BROADCAST} that a stream task holds"
-        )
+def totals_by_state(lines: DataFrame, dim_uf: DataFrame, rules: DataFrame) -> DataFrame:
+    """(release_id, uf, total_veiculos) over the lines that Silver keeps."""
     texts = normalize_columns(
         non_empty_lines(lines),
         {"__uf_norm": "uf", "__label": "marca_modelo", "__count": "qtd_veiculos"},
@@ -48,10 +35,14 @@ def running_totals(
         parse_integral(F.col("__count"), "bigint").alias("__vehicles"),
     )
     patterns = rules.select(word_bounded_pattern("padrao_match").alias("__pattern"))
-    classified = rows.join(
-        F.broadcast(patterns), F.regexp_like(F.col("__label"), F.col("__pattern")), "left_semi"
+    known = (
+        rows.select("__label")
+        .distinct()
+        .join(patterns, F.regexp_like(F.col("__label"), F.col("__pattern")))
+        .select("__label")
+        .distinct()
     )
-    with_uf = lookup_canonical(classified, dim_uf, "__uf_norm", "uf", check_unique=False)
+    with_uf = lookup_canonical(rows.join(known, "__label"), dim_uf, "__uf_norm", "uf", check_unique=False)
     return (
         with_uf.where(F.col("uf").isNotNull())
         .groupBy("release_id", "uf")
@@ -75,30 +66,26 @@ def fleet_stream_totals(
     ``source_path`` defaults to the data folder's ``fleet_bronze`` table; files added to it
     later are picked up by the next run from the same checkpoint.
     """
-    n_rules = check_dimensions(
-        read_table(spark, root, "dim_uf"), read_table(spark, root, "dim_montadoras")
-    )
+    dim_uf, rules = read_table(spark, root, "dim_uf"), read_table(spark, root, "dim_montadoras")
+    check_dimensions(dim_uf, rules)
     bronze_path = source_path or table_path(root, "fleet_bronze")
     out = output_dir or scratch_dir(spark, "fleet-totals")
     ckpt = checkpoint_dir or f"{out}/_checkpoint"
-    stream = read_stream(spark, bronze_path, max_files_per_trigger)
-    totals = running_totals(
-        stream,
-        read_table(spark, root, "dim_uf"),
-        read_table(spark, root, "dim_montadoras"),
-        n_rules,
-    )
-    current = f"{out}/current"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(current)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = totals_by_state(batch, dim_uf, rules)
+        sums.write.mode("overwrite").parquet(f"{out}/sums/batch={batch_id}")
 
     query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        read_stream(spark, bronze_path, max_files_per_trigger)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", ckpt)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(current)
+    return (
+        spark.read.parquet(f"{out}/sums")
+        .groupBy("release_id", "uf")
+        .agg(F.sum("total_veiculos").alias("total_veiculos"))
+    )

@@ -155,9 +155,8 @@ def test_histories(spark, small, model):
     assert got == want
 
 
-def test_running_totals_match_model(spark, small):
-    from fleetlake.plans.silver import check_dimensions
-    from fleetlake.streaming.fleet_totals import running_totals
+def test_totals_by_state_match_model(spark, small):
+    from fleetlake.streaming.fleet_totals import totals_by_state
 
     t = FleetTables(spark, small)
     dim = [(r.uf_original, r.uf_canonica, r.ativo) for r in t.dim_uf.collect()]
@@ -170,6 +169,5 @@ def test_running_totals_match_model(spark, small):
         for row in pm.silver(mine, dim, rules, 2024):
             if row[0] is not None:
                 want[(rid, row[0])] = want.get((rid, row[0]), 0) + (row[5] or 0)
-    n = check_dimensions(t.dim_uf, t.dim_montadoras)
-    got = {(r.release_id, r.uf): r.total_veiculos for r in running_totals(t.fleet_bronze, t.dim_uf, t.dim_montadoras, n).collect()}
+    got = {(r.release_id, r.uf): r.total_veiculos for r in totals_by_state(t.fleet_bronze, t.dim_uf, t.dim_montadoras).collect()}
     assert got == want
