@@ -27,6 +27,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 #: Items that are searched for at once; their automaton has to fit into a Python worker.
 ITEMS_AT_ONCE = 20_000
 
+#: Stands in where there is nothing to search for: normal texts have no double spaces.
+NOWHERE = "   "
+
 _WORD = re.compile(r"\w+")
 
 
@@ -55,7 +58,7 @@ def rare_seeds(item: str, counts: dict[str, int]) -> list[str]:
 
 def _automaton(entries: dict[str, object]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for text, value in entries.items():
+    for text, value in (entries or {NOWHERE: []}).items():
         automaton.add_word(text, value)
     automaton.make_automaton()
     return automaton
@@ -164,6 +167,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).collect()
         block = [(row["item_id"], normal(row["text"])) for row in rows]
+        block = [(item, text) for item, text in block if text.strip()]
         counted = texts.select("text").mapInArrow(
             _seed_counts([text for _, text in block]), "seed string, n long"
         )

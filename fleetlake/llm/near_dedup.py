@@ -238,11 +238,23 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         ),
         "bucket-classes",
     )
-    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    # Copies of one text meet in many buckets; of buckets with the same members, one is enough.
+    mixed = (
+        placed.groupBy("band")
+        .agg(
+            F.min("class").alias("low"),
+            F.max("class").alias("high"),
+            F.count("*").alias("members"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("mark"),
+        )
+        .where("low < high")
+        .groupBy("low", "high", "members", "mark")
+        .agg(F.min("band").alias("band"))
+    )
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     more_links = (
-        placed.join(mixed.where("low < high").select("band"), "band")
+        placed.join(mixed.select("band"), "band")
         .withColumn("blocks", blocks)
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -212,7 +212,7 @@ def _best_condition(
                 left = [w - b for w, b in zip(whole, below)] if above else below
                 if left[0]:
                     found = left[0] * (math.log2(left[0] / (left[0] + left[1])) - before)
-                    if found > gain:
+                    if found > gain or (above and found == gain):  # of equals, the strictest
                         best, gain = (Condition(name, above, threshold), (left[2], left[3])), found
     return best
 
