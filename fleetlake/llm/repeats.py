@@ -9,6 +9,7 @@ different pieces of an anchor are sorted by a suffix array, in which equal strin
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,11 +37,12 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, and the first and last start of the strings that it stands for."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each anchor, the first and last start of the strings that it stands for, and its
+    distance from the first."""
     starts = len(text) - LENGTH + 1
     if starts < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return tuple(np.empty(0, np.int64) for _ in range(4))
     grams = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
     for step in (1, 2, 4, 8, 16):
         grams = grams[:-step] * np.uint64(0x9E3779B97F4A7C15) + grams[step:]
@@ -55,7 +57,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         anchor[wrong] = lows[np.searchsorted(lows, anchor[wrong] + 1)]
         wrong = wrong[grams[anchor[wrong]] != least[wrong]]
     first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    return grams[anchor[first]].view(np.int64), first, np.r_[first[1:], starts] - 1
+    anchor = anchor[first]
+    return grams[anchor].view(np.int64), first, np.r_[first[1:], starts] - 1, anchor - first
 
 
 def _lows(grams: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -68,18 +71,36 @@ def _lows(grams: np.ndarray, least: np.ndarray) -> np.ndarray:
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for document, text in zip(*[batch.column(i).to_pylist() for i in range(2)]):
-            marks, first, last = anchors(text)
+            marks, first, last, inside = anchors(text)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(marks), document, np.int64)),
                     pa.array(marks),
                     pa.array(first.astype(np.int32)),
                     pa.array(last.astype(np.int32)),
+                    pa.array(inside.astype(np.int32)),
                 ],
-                ["doc_id", "anchor", "first", "last"],
+                ["doc_id", "anchor", "first", "last", "inside"],
             )
 
 
+def related(pieces: list[dict]) -> list[dict]:
+    """The pieces of one anchor that may share a string with another one.
+
+    Equal strings hold the anchor at the same place, and at least half of their other bytes lie on
+    one side of it. So pieces that share a string agree in the anchor with that many bytes before
+    it, or with that many after it.
+    """
+    side, sides = (LENGTH - GRAM) // 2, []
+    for p in pieces:
+        piece, at = p["piece"], p["inside"]
+        before = (0, piece[at - side : at + GRAM]) if at >= side else None
+        after = (1, piece[at : at + GRAM + side]) if len(piece) >= at + GRAM + side else None
+        sides.append((before, after))
+    seen = Counter(side for both in sides for side in both if side)
+    return [p for p, both in zip(pieces, sides) if any(seen[side] > 1 for side in both if side)]
+
+
 def repeated_starts(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
     """The starts (document, place) of strings that also start earlier, within pieces of text
     given with the document and place of their first byte."""
@@ -108,7 +129,8 @@ def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[tuple[int, int]] = []
         for pieces in batch.column("pieces").to_pylist():
-            rows += repeated_starts([(p["doc_id"], p["first"], p["piece"]) for p in pieces])
+            found = related(pieces)
+            rows += repeated_starts([(p["doc_id"], p["first"], p["piece"]) for p in found])
         rows.sort()
         documents = np.array([row[0] for row in rows], np.int64)
         places = np.array([row[1] for row in rows], np.int32)
@@ -168,7 +190,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     single = texts.join(copies.select("doc_id"), "doc_id", "left_anti")
     marks = stage(
         single.where(F.octet_length("text") >= LENGTH).mapInArrow(
-            _anchored, "doc_id long, anchor long, first int, last int"
+            _anchored, "doc_id long, anchor long, first int, last int, inside int"
         ),
         "anchors",
     )
@@ -176,7 +198,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     wanted = (
         marks.join(again, "anchor")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("anchor", "first", "last")).alias("marks"))
+        .agg(F.collect_list(F.struct("anchor", "first", "last", "inside")).alias("marks"))
     )
     piece = F.expr(f"substring(text, mark.first + 1, mark.last - mark.first + {LENGTH})")
     pieces = stage(
@@ -195,13 +217,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     different = stage(
         placed.where(place == F.col("leading"))
         .join(several, "anchor")
-        .select("anchor", "doc_id", "first", "last", "piece", "count"),
+        .select("anchor", "doc_id", "first", "last", "inside", "piece", "count"),
         "different-pieces",
     )
     sorted_runs = (
         different.where(F.col("count") <= PIECES)
         .groupBy("anchor")
-        .agg(F.collect_list(F.struct("doc_id", "first", "piece")).alias("pieces"))
+        .agg(F.collect_list(F.struct("doc_id", "first", "inside", "piece")).alias("pieces"))
         .select("pieces")
         .mapInArrow(_sorted, "doc_id long, first int, last int")
     )
