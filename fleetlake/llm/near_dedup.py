@@ -127,10 +127,12 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets to compare, by the upper half of each hash: two sets of a million elements then share
+    some 200 by chance, which moves their similarity by 0.0002."""
     for batch in batches:
-        found = [x.view(np.int64) for x in _each(batch)]
+        found = [np.unique((x >> _HALF).astype(np.uint32)).view(np.int32) for x in _each(batch)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "elements"]
+            [batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "elements"]
         )
 
 
@@ -161,7 +163,7 @@ def shared(left: np.ndarray, right: np.ndarray) -> float:
 
 @F.pandas_udf(DoubleType())
 def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    pairs = ((a.view(np.uint64), b.view(np.uint64)) for a, b in zip(left, right))
+    pairs = ((a.view(np.uint32), b.view(np.uint32)) for a, b in zip(left, right))
     return pd.Series([shared(a, b) for a, b in pairs], dtype=float)
 
 
@@ -216,7 +218,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     involved = buckets.select("doc_id").distinct()
     sets = stage(
         _hashed(documents.join(involved, "doc_id")).mapInArrow(
-            _as_elements, "doc_id long, elements array<long>"
+            _as_elements, "doc_id long, elements array<int>"
         ),
         "candidate-elements",
     )
