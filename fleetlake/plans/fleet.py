@@ -35,6 +35,8 @@ from fleetlake.plans.silver import (
     required_field_counts,
     silver_rows,
 )
+from fleetlake.session import scratch_dir
+from fleetlake.sources.sinks import write_snapshot
 from fleetlake.sources.tables import FleetTables
 
 
@@ -98,9 +100,24 @@ def _tagged(spark, root, release_id, previous_id) -> DataFrame:
 
 # --- Silver and the Gold tables -------------------------------------------------------------
 
-def silver_conform(spark: SparkSession, root: str, release_id: int | None = None) -> DataFrame:
-    """Seven-column Silver snapshot of a release."""
-    return _silver(spark, root, release_id)
+def silver_conform(
+    spark: SparkSession, root: str, release_id: int | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Write the seven-column Silver snapshot of a release and return the stored rows.
+
+    The snapshot is the partition ``dataset=/snapshot=`` of ``<warehouse>/silver`` (by default a
+    new folder); a snapshot that is already there is refused, not overwritten. Rows whose model
+    still contains the maker's name are reported in the same partition of
+    ``<warehouse>/containment`` and do not fail the job.
+    """
+    t = FleetTables(spark, root)
+    release = pick_release(t, release_id)
+    out = warehouse or scratch_dir(spark, "silver")
+    at = release.dataset, release.snapshot
+    rows = spark.read.parquet(write_snapshot(release_silver(t, release), f"{out}/silver", *at))
+    report = containment_check(rows, "modelo", "montadora", "quantidade_veiculos")
+    write_snapshot(report, f"{out}/containment", *at)
+    return rows
 
 
 def state_profile(spark: SparkSession, root: str, release_id: int | None = None) -> DataFrame:

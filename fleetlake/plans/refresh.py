@@ -241,10 +241,11 @@ def materialize(
     work = f"{warehouse}/work/{run}"
     n_rules = check_dimensions(t.dim_uf, t.dim_montadoras)
 
+    places = "release_id bigint, dataset string, snapshot string not null"
     committed = _ids_frame(
         spark,
         [(c.release.release_id, c.release.dataset, c.release.snapshot) for c in commits],
-        "release_id bigint, dataset string, snapshot string",
+        places,
     )
     pairs_rows = [
         (c.release.release_id, c.previous.release_id) for c in commits if c.previous is not None
@@ -260,33 +261,59 @@ def materialize(
     present = {r["release_id"] for r in checks}
     bad = sorted(failing | (needed - present))
     if bad:
+        # What comes before the first commit that needs a bad release is sound and stays.
+        needs = [{c.release.release_id, c.previous and c.previous.release_id} for c in commits]
+        sound = next(i for i, ids in enumerate(needs) if ids & set(bad))
+        materialize(spark, t, warehouse, commits[:sound])
         raise ContractError(f"releases {bad}: a required column is empty or missing")
 
     years = t.fleet_releases.select("release_id", "snapshot_year")
-    lines = bronze.join(years, "release_id", "inner")
-    silver_all = conform_lines(
-        lines, t.dim_uf, t.dim_montadoras, F.col("snapshot_year"), n_rules, keep=["release_id"]
-    )
-    # One conform pass for every release involved, staged once (cuts lineage).
-    write_table(silver_all, f"{work}/silver_all", partition_by=["release_id"])
-    staged = spark.read.parquet(f"{work}/silver_all")
+
+    def conformed(releases: set[int]) -> DataFrame:
+        lines = bronze.where(F.col("release_id").isin(sorted(releases)))
+        return conform_lines(
+            lines.join(years, "release_id", "inner"),
+            t.dim_uf, t.dim_montadoras, F.col("snapshot_year"), n_rules, keep=["release_id"],
+        )
 
     # Silver snapshots of the committed releases: an existing folder for one of these
     # snapshots is a failed attempt (they are not committed), so its partition is replaced.
-    silver_out = staged.join(committed, "release_id").select(*SILVER_COLUMNS, "dataset", "snapshot")
+    new = {c.release.release_id for c in commits}
+    silver_out = conformed(new).join(committed, "release_id").select(
+        *SILVER_COLUMNS, "dataset", "snapshot"
+    )
     write_table(
         silver_out, f"{warehouse}/silver", partition_by=["dataset", "snapshot"],
         replace_partitions=True,
     )
+    # A predecessor that this warehouse committed earlier is read from its stored snapshot.
+    own = _read_or_empty(spark, f"{warehouse}/ledger", LEDGER_SCHEMA).select("dataset", "snapshot")
+    earlier = [
+        (c.previous.release_id, c.release.dataset, c.previous_snapshot)
+        for c in commits
+        if c.previous is not None and c.previous.release_id not in new
+    ]
+    earlier = _ids_frame(spark, sorted(set(earlier)), places).join(own, ["dataset", "snapshot"], "left_semi")
+    earlier = [(r["release_id"], r["dataset"], r["snapshot"]) for r in earlier.collect()]
+    stored = (
+        spark.read.schema(silver_out.schema)
+        .parquet(f"{warehouse}/silver")
+        .join(
+            F.broadcast(committed.unionByName(_ids_frame(spark, earlier, places))),
+            ["dataset", "snapshot"],
+        )
+        .select(*SILVER_COLUMNS, "release_id")
+    )
     silver_rows = {
         r["release_id"]: r["n"]
-        for r in staged.join(committed.select("release_id"), "release_id", "left_semi")
-        .groupBy("release_id").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in stored.groupBy("release_id").agg(F.count(F.lit(1)).alias("n")).collect()
     }
+    missing = needed - new - {release for release, _, _ in earlier}
+    silver = stored.unionByName(conformed(missing)) if missing else stored
 
     # Gold: one roll-up of every release involved, then each table for all commits.
     write_table(
-        gold.rollup(gold.measures(staged, ["release_id"]), by=["release_id"]), f"{work}/rollup"
+        gold.rollup(gold.measures(silver, ["release_id"]), by=["release_id"]), f"{work}/rollup"
     )
     base = spark.read.parquet(f"{work}/rollup")
     tables = gold.gold_tables_by_release(base, pairs if pairs_rows else None)
@@ -294,6 +321,7 @@ def materialize(
     with_pred = {rid for rid, _ in pairs_rows}
     for name, table in tables.items():
         out = table.join(committed.select("release_id", "snapshot"), "release_id").drop("release_id")
+        out = out.orderBy("snapshot", *gold.stored_order(name))
         write_table(out, f"{warehouse}/gold/{name}", partition_by=["snapshot"], replace_partitions=True)
         for c in commits:
             if name != gold.SNAPSHOT_DELTA or c.release.release_id in with_pred:
@@ -305,7 +333,8 @@ def materialize(
         (c.entry_id, c.release.dataset, c.seq, c.release.content_md5, c.release.snapshot, now)
         for c in commits
     ]
-    spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).write.mode("append").parquet(
+    # One file, so that a crash leaves all of these commits or none.
+    spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{warehouse}/ledger"
     )
     return {

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import ledger as led
-from fleetlake.plans import refresh
+from fleetlake.operators.contracts import ContractError
+from fleetlake.plans import fleet, refresh
 
 LEDGER_SCHEMA = (
     "entry_id bigint, dataset string, seq bigint, content_hash string, snapshot string, "
@@ -104,3 +105,48 @@ def test_backfill_continues_past_conflicts(spark, world, workdir):
     assert out[1002].status == "conflict" and out[1002].ledger_seq is None
     assert out[1003].status == "committed" and out[1003].previous_snapshot == out[1002].snapshot
     assert sorted(r.seq for r in spark.read.parquet(f"{wh}/ledger").collect()) == [1, 2, 3]
+
+
+def test_backfill_stores_gold_in_order_and_the_ledger_in_one_file(spark, world, workdir):
+    wh = os.path.join(workdir, "warehouse")
+    refresh.history_backfill(spark, world, warehouse=wh)
+    ledger = spark.read.parquet(f"{wh}/ledger")
+    assert ledger.count() == 3 and len(ledger.inputFiles()) == 1
+    ranked = spark.read.parquet(f"{wh}/gold/concentracao_modelos")
+    for path in ranked.inputFiles():
+        ranks = [r.ranking_modelo for r in spark.read.parquet(path).collect()]
+        assert ranks == sorted(ranks)
+    # The stored tables equal those worked out from Bronze.
+    for release in refresh._catalog(refresh.FleetTables(spark, world)):
+        for name, job in (
+            ("perfil_frota_uf", fleet.state_profile),
+            ("concentracao_modelos", fleet.model_concentration),
+        ):
+            table = spark.read.parquet(f"{wh}/gold/{name}").where(F.col("snapshot") == release.snapshot)
+            expected = job(spark, world, release.release_id)
+            found = table.select(*expected.columns)
+            assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_backfill_keeps_what_comes_before_a_bad_release(spark, world, workdir):
+    # Made up for the test: the third release has no municipality at all.
+    root, wh = os.path.join(workdir, "broken"), os.path.join(workdir, "warehouse")
+    for name in ("fleet_bronze", "dim_uf", "dim_montadoras", "fleet_releases", "load_ledger"):
+        table = spark.read.parquet(f"{world}/{name}.parquet")
+        if name == "fleet_bronze":
+            table = table.withColumn("municipio", F.when(F.col("release_id") != 1003, F.col("municipio")))
+        table.write.parquet(f"{root}/{name}.parquet")
+    with pytest.raises(ContractError):
+        refresh.history_backfill(spark, root, warehouse=wh)
+    assert sorted(r.seq for r in spark.read.parquet(f"{wh}/ledger").collect()) == [1, 2]
+
+
+def test_silver_snapshot_is_stored_once_with_its_report(spark, world, workdir):
+    wh = os.path.join(workdir, "warehouse")
+    rows = fleet.silver_conform(spark, world, 1001, warehouse=wh)
+    stored = spark.read.parquet(f"{wh}/silver")
+    assert stored.count() == rows.count() > 0 and {"dataset", "snapshot"} < set(stored.columns)
+    expected = fleet.check_containment(spark, world, 1001).count()
+    assert len(spark.read.parquet(f"{wh}/containment").collect()) == expected
+    with pytest.raises(Exception, match="already exists"):
+        fleet.silver_conform(spark, world, 1001, warehouse=wh)

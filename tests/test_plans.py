@@ -1,14 +1,20 @@
 """Plan shapes: no Python in the Silver/Gold plans, pushed-down filters, broadcasts."""
 
 from fleetlake.plans import fleet
+from fleetlake.sources.tables import FleetTables
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _latest_silver(spark, folder):
+    tables = FleetTables(spark, folder)
+    return fleet.release_silver(tables, fleet.pick_release(tables, None))
+
+
 def test_silver_plan_is_jvm_only_and_pushes_the_release_filter(spark, small):
-    df = fleet.silver_conform(spark, small)
+    df = _latest_silver(spark, small)
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(release_id), EqualTo(release_id," in plan
@@ -21,7 +27,7 @@ def test_gold_plans_have_no_python_and_no_single_partition_window(spark, small):
 
 
 def test_dimension_lookup_is_broadcast(spark, small):
-    df = fleet.silver_conform(spark, small)
+    df = _latest_silver(spark, small)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final or "BroadcastNestedLoopJoin" in final
