@@ -4,7 +4,8 @@ The vocabulary of an existing tokenizer gives the subwords, and the distinct wor
 documents their probabilities. A word's lattice holds every cut into subwords, and the whole word
 as one edge if it was seen in training; a forward recursion in log space sums them up. As no
 subword crosses white space, a text's probability is the product of those of its words and of its
-end, and each distinct word of the corpus is worked out once.
+end, and each distinct word of the corpus is worked out once. Texts travel as bytes: splitting
+bytes at white space and lowering their case touch ASCII characters only.
 """
 
 from __future__ import annotations
@@ -13,20 +14,23 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
+import ahocorasick
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.rows import read, words
-from fleetlake.llm.urls import LOWER, UPPER
+from fleetlake.llm.rows import read
 from fleetlake.session import stage
 
 WORD_START = "▁"
-#: Words that make up at least this share of all words are joined by broadcast. There can't be
-#: more than 1 / COMMON of them.
+#: Words that make up at least this share of all words are scored where the texts are read. There
+#: can't be more than 1 / COMMON of them.
 COMMON = 2e-6
+#: Distinct words that a task counts before it hands them on.
+WORDS_AT_ONCE = 500_000
 SMOOTHING = 0.1
 
 
@@ -43,24 +47,35 @@ def vocabulary(path: str) -> list[str]:
     ]
 
 
-def log_probability(word: str, scores: dict[str, float], longest: int) -> float:
-    """Natural log of the summed probability of all cuts of a word into subwords.
+class Lattice:
+    """All cuts of a word into subwords with given log probabilities.
 
     Any character can also be cut into its bytes.
     """
-    text = WORD_START + word
-    forward = [0.0]
-    for end in range(1, len(text) + 1):
-        last = text[end - 1]
-        spelled = sum(scores[f"<0x{byte:02X}>"] for byte in last.encode())
-        terms = [forward[end - 1] + spelled]
-        for start in range(max(0, end - longest), end):
-            score = scores.get(text[start:end])
-            if score is not None:
-                terms.append(forward[start] + score)
-        most = max(terms)
-        forward.append(most + math.log(sum(math.exp(term - most) for term in terms)))
-    return forward[-1]
+
+    def __init__(self, scores: dict[str, float]):
+        of_byte = [f"<0x{byte:02X}>" for byte in range(256)]
+        self.spelled = cache(lambda char: sum(scores[of_byte[byte]] for byte in char.encode()))
+        self.subwords = ahocorasick.Automaton()
+        for piece in scores.keys() - set(of_byte):
+            self.subwords.add_word(piece, (len(piece), scores[piece]))
+        self.subwords.make_automaton()
+
+    def log_probability(self, word: str) -> float:
+        """Natural log of the summed probability of all cuts."""
+        text = WORD_START + word
+        edges: list[list[tuple[int, float]]] = [[] for _ in text]
+        for end, (length, score) in self.subwords.iter(text):
+            edges[end].append((end + 1 - length, score))
+        forward = [0.0]
+        for end, char in enumerate(text):
+            total = forward[end] + self.spelled(char)
+            for start, score in edges[end]:
+                term = forward[start] + score
+                most = max(total, term)
+                total = most + math.log1p(math.exp(min(total, term) - most))
+            forward.append(total)
+        return forward[-1]
 
 
 def with_whole(cuts: float, c: int, train: int, distinct: int) -> float:
@@ -96,12 +111,11 @@ def subword_counts(counts: DataFrame, path: str) -> dict[int, int]:
 
 
 def _scored(scores: dict[str, float], train: int, distinct: int):
-    longest = max(map(len, scores))
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(scores)
         for batch in batches:
             found = [
-                with_whole(log_probability(word, scores, longest), c, train, distinct)
+                with_whole(lattice.log_probability(word), c, train, distinct)
                 for word, c in zip(batch.column("word").to_pylist(), batch.column("c").to_pylist())
             ]
             logs = pa.array(found, pa.float64())
@@ -110,6 +124,62 @@ def _scored(scores: dict[str, float], train: int, distinct: int):
     return score
 
 
+def _words(text: bytes) -> list[bytes]:
+    return text.lower().split()
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words in all texts (n) and in those to learn from (c), summed up in parts."""
+
+    def rows() -> pa.RecordBatch:
+        n = [*learned.values(), *other.values()]
+        c = [*learned.values(), *[0] * len(other)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([*learned, *other], pa.binary()), pa.array(n, pa.int64()), pa.array(c, pa.int64())],
+            ["word", "n", "c"],
+        )
+
+    learned, other = Counter(), Counter()
+    for batch in batches:
+        for text, learn in zip(batch.column("text").to_pylist(), batch.column("learn").to_pylist()):
+            (learned if learn else other).update(_words(text))
+            if len(learned) + len(other) > WORDS_AT_ONCE:
+                yield rows()
+                learned, other = Counter(), Counter()
+    yield rows()
+
+
+def _summed(common: dict[bytes, tuple[int, float, float]]):
+    """For each text, a row without a word that sums up its common words, and a row for each of
+    its other words."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for document, text in zip(*[batch.column(i).to_pylist() for i in range(2)]):
+                rare, words, known, base, lattice = [], 0, 0, 0.0, 0.0
+                for word, times in Counter(_words(text)).items():
+                    found = common.get(word)
+                    if found is None:
+                        rare.append((word, times))
+                        continue
+                    words += times
+                    known += times * found[0]
+                    base += times * found[1]
+                    lattice += times * found[2]
+                rest = len(rare)
+                columns = {
+                    "doc_id": pa.array([document] * (rest + 1), pa.int64()),
+                    "word": pa.array([None, *[word for word, _ in rare]], pa.binary()),
+                    "words": pa.array([words, *[times for _, times in rare]], pa.int64()),
+                    "known": pa.array([known] + [None] * rest, pa.int64()),
+                    "base": pa.array([base] + [None] * rest, pa.float64()),
+                    "lattice": pa.array([lattice] + [None] * rest, pa.float64()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return add
+
+
 def score_documents(documents: DataFrame, held_out: Column, tokenizer_path: str) -> DataFrame:
     """Score all documents by a model of those that aren't held out.
 
@@ -118,16 +188,19 @@ def score_documents(documents: DataFrame, held_out: Column, tokenizer_path: str)
     are read as lower case. A null text is empty and scores as its end alone; rows that repeat a
     doc_id are scored together. Without training documents all subwords are equally likely.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    texts = documents.select("doc_id", held_out.alias("held_out"), text.alias("text"))
-    tokens = texts.select("doc_id", "held_out", F.explode(words(F.col("text"))).alias("word"))
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+        F.coalesce(~held_out, F.lit(False)).alias("learn"),
+    )
     counts = stage(
-        tokens.groupBy("word").agg(
-            F.count("*").alias("n"), F.count_if(~F.col("held_out")).alias("c")
-        ),
+        texts.select("text", "learn")
+        .mapInArrow(_counted, "word binary, n long, c long")
+        .groupBy(F.col("word").cast("string").alias("word"))
+        .agg(F.sum("n").alias("n"), F.sum("c").alias("c")),
         "word-counts",
     )
-    ends = texts.where(~F.col("held_out")).count()
+    ends = texts.where("learn").count()
     total = counts.agg(
         F.coalesce(F.sum("c"), F.lit(0)).alias("c"),
         F.count_if(F.col("c") > 0).alias("known"),
@@ -143,7 +216,7 @@ def score_documents(documents: DataFrame, held_out: Column, tokenizer_path: str)
     end_score = math.log10(ends / (train + distinct)) if ends else 0.0
     scored = stage(
         counts.mapInArrow(_scored(scores, train, distinct), "word string, n long, c long, log_p double").select(
-            "word",
+            F.col("word").cast("binary").alias("word"),
             "n",
             (F.col("c") > 0).cast("long").alias("known"),
             F.log10((F.col("c") + 1) / F.lit(float(train + distinct + 1))).alias("base"),
@@ -152,29 +225,35 @@ def score_documents(documents: DataFrame, held_out: Column, tokenizer_path: str)
         "word-scores",
     )
     # Common words meet their scores where the texts are read; only rare ones are shuffled.
-    common = scored.where(F.col("n") >= COMMON * total["n"]).drop("n")
+    common = {
+        bytes(row["word"]): (row["known"], row["base"], row["lattice"])
+        for row in scored.where(F.col("n") >= COMMON * total["n"]).collect()
+    }
+    sums = stage(
+        texts.select("doc_id", "text").mapInArrow(
+            _summed(common),
+            "doc_id long, word binary, words long, known long, base double, lattice double",
+        ),
+        "text-sums",
+    )
     rare = scored.where(F.col("n") < COMMON * total["n"]).drop("n")
-    sums = [F.count("*").alias("words"), *[F.sum(c).alias(c) for c in ("known", "base", "lattice")]]
-    tokens = tokens.select("doc_id", "word")
-    near = tokens.join(F.broadcast(common), "word").groupBy("doc_id").agg(*sums)
     far = (
-        tokens.join(F.broadcast(common.select("word")), "word", "left_anti")
+        sums.where("word IS NOT NULL")
+        .select("doc_id", "word", "words")
         .join(rare, "word")
-        .groupBy("doc_id")
-        .agg(*sums)
-    )
-    end = texts.select(
-        "doc_id",
-        F.lit(1).alias("words"),
-        F.lit(int(ends > 0)).alias("known"),
-        F.lit(math.log10((ends + 1) / (train + distinct + 1))).alias("base"),
-        F.lit(end_score).alias("lattice"),
+        .select("doc_id", "words", *[(F.col("words") * F.col(c)).alias(c) for c in ("known", "base", "lattice")])
     )
+    end = {
+        "words": F.lit(1),
+        "known": F.lit(int(ends > 0)),
+        "base": F.lit(math.log10((ends + 1) / (train + distinct + 1))),
+        "lattice": F.lit(end_score),
+    }
+    near = sums.where("word IS NULL").select("doc_id", *[(F.col(c) + end[c]).alias(c) for c in end])
     return (
         near.unionByName(far)
-        .unionByName(end)
         .groupBy("doc_id")
-        .agg(*[F.sum(c).alias(c) for c in ("words", "known", "base", "lattice")])
+        .agg(*[F.sum(c).alias(c) for c in end])
         .select(
             "doc_id",
             held_out.alias("held_out"),

@@ -237,7 +237,7 @@ def test_lattice_sums_all_cuts():
     scores = {"▁": -1.0, "a": -2.0, "b": -1.5, "▁a": -1.2, "ab": -2.5} | {f"<0x{i:02X}>": -50.0 for i in range(256)}
     cuts = [("▁", "a", "b"), ("▁a", "b"), ("▁", "ab")]
     wanted = math.log(sum(math.exp(sum(scores[p] for p in cut)) for cut in cuts))
-    assert lattice.log_probability("ab", scores, 2) == pytest.approx(wanted)
+    assert lattice.Lattice(scores).log_probability("ab") == pytest.approx(wanted)
 
 
 def test_scores_of_held_out_documents(spark):
