@@ -287,14 +287,19 @@ def ingest_plan(t: FleetTables) -> DataFrame:
     chosen = catalog.latest_resource(catalog.catalog_resources(latest)).select(
         "reply_id", F.col("name").alias("resource_name"), "url", "slug"
     )
-    files = pl.content_hash(t.landed_files).select(
-        "file_id", "dataset", "url", "landed_at", "content_hash"
-    )
+    # The newest file of each url is chosen by its landing time, and only that one is hashed.
     wf = Window.partitionBy("url").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    newest = (
-        files.withColumn("__rn", F.row_number().over(wf))
+    chosen_files = (
+        t.landed_files.select("file_id", "url", "landed_at")
+        .join(chosen.select("url"), "url", "left_semi")
+        .withColumn("__rn", F.row_number().over(wf))
         .where(F.col("__rn") == 1)
-        .drop("__rn", "dataset")
+        .select("file_id", "url")
+    )
+    newest = (
+        pl.content_hash(t.landed_files.join(chosen_files, ["file_id", "url"], "left_semi"))
+        .select("file_id", "url", "landed_at", "content_hash")
+        .dropDuplicates(["url"])  # a download that was recorded twice
     )
     plan = (
         parsed.join(chosen, "reply_id", "left")
