@@ -3,9 +3,10 @@
 import math
 import os
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +193,38 @@ def test_leaks_exact_and_edited(spark):
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_every_nth_word_replaced(spark):
+    items = [sentence(2000 + i, words) for i, words in enumerate([16, 39, 59] * 2)]
+    # The copies are corrupted on purpose: every fifth, fourth or third word is another one.
+    copy = lambda i, nth: " ".join(f"new{n}" if n % nth == 2 else w for n, w in enumerate(items[i].split()))
+    cases = [(i, nth) for i in range(len(items)) for nth in (5, 4, 3)]
+    texts = [f"{sentence(n, 150 + 7 * n)} {copy(*case)} {sentence(-n)}" for n, case in enumerate(cases)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(n, i) for n, (i, _) in enumerate(cases)}
+
+
+def test_leaks_equal_the_alignment_of_all_pairs():
+    draw = random.Random(5)
+    text = lambda words: [f"w{int(draw.paretovariate(0.6))}" for _ in range(words)]
+    items = [text(draw.randint(1, 30)) for _ in range(40)]
+    texts = [text(draw.randint(0, 60)) for _ in range(80)]
+    for words in texts:
+        copy = [w for w in draw.choice(items) for w in draw.choice([[w], [w], [w, "new"], ["new"], []])]
+        place = draw.randint(0, len(words))
+        words[place:place] = copy
+    rows = pa.record_batch({"doc_id": range(80), "text": [" ".join(words) for words in texts]})
+    (found,) = leaks._leaks(leaks.ItemIndex([*enumerate(items)]))(iter([rows]))
+    numbers = {w: n for n, w in enumerate({w for words in items + texts for w in words})}
+    wanted = {}
+    for (i, item), (d, words) in product(enumerate(items), enumerate(texts)):
+        score, end = leaks.align(*[np.array([numbers[w] for w in x]) for x in (item, words)])
+        if score >= leaks.LEAK_SCORE * leaks.MATCH * len(item):
+            wanted[d, i] = (score / (leaks.MATCH * len(item)), end)
+    assert len(wanted) > 80
+    assert {(r["doc_id"], r["item_id"]): (r["score"], r["end_word"]) for r in found.to_pylist()} == wanted
+
+
 def test_alignment_equals_the_full_table():
     draw = random.Random(4)
     for _ in range(60):
