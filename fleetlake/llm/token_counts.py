@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.rows import read
-from fleetlake.session import scratch_dir
+from fleetlake.session import scratch_dir, stage
 
 #: How the vocabulary's text is split before its merges apply.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -87,7 +87,8 @@ class TokenStore:
         entries, gone = self._read("entries"), deleted and deleted.select("doc_id")
         added = None
         if documents is not None:
-            added = with_tokens(documents, self.tokenizer_path).withColumn("documents", F.lit(1))
+            added = with_tokens(documents, self.tokenizer_path)
+            added = added.withColumn("documents", F.lit(1).cast("long"))
             columns = added.columns
             added = (
                 added.groupBy("doc_id")
@@ -131,12 +132,17 @@ class TokenStore:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens by source and language of all documents without those that are labelled toxic.
+    """Tokens by source and language of all documents.
 
-    All documents come in as one batch; a second one takes the toxic ones out again.
+    All documents come in as one batch. A second one takes those that are labelled toxic out, as
+    for a review, and a third one brings them back in.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     store = TokenStore(spark, scratch_dir(spark, "token-counts"), tokenizer)
-    store.apply("load", documents=read(spark, folder, "documents"))
-    store.apply("takedown", deleted=read(spark, folder, "labels").where("toxic = 1"))
+    documents = read(spark, folder, "documents")
+    toxic = read(spark, folder, "labels").where("toxic = 1").select("doc_id").distinct()
+    toxic = stage(toxic, "toxic-documents")
+    store.apply("load", documents=documents)
+    store.apply("takedown", deleted=toxic)
+    store.apply("return", documents=documents.join(toxic, "doc_id", "left_semi"))
     return store.totals()

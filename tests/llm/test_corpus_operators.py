@@ -266,6 +266,18 @@ def test_token_totals_follow_changes(spark, workdir):
     }
 
 
+def test_token_totals_cover_all_documents(spark, workdir):
+    texts = ["one two three", "four", None, "five six", "seven"]
+    documents(spark, texts).write.parquet(f"{workdir}/documents.parquet")
+    labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0), (2, 1), (4, 1), (99, 1)], "doc_id long, toxic int")
+    labels.write.parquet(f"{workdir}/labels.parquet")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    count = lambda text: len(token_counts.load_tokenizer(path).encode_ordinary(text or ""))
+    assert {r.source: (r.tokens, r.documents) for r in token_counts.token_totals(spark, workdir).collect()} == {
+        f"s{i}": (sum(map(count, texts[i::3])), len(texts[i::3])) for i in range(3)
+    }
+
+
 def test_lattice_sums_all_cuts():
     scores = {"▁": -1.0, "a": -2.0, "b": -1.5, "▁a": -1.2, "ab": -2.5} | {f"<0x{i:02X}>": -50.0 for i in range(256)}
     cuts = [("▁", "a", "b"), ("▁a", "b"), ("▁", "ab")]
