@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,6 +27,22 @@ def words(text: Column) -> Column:
     return F.filter(F.split(plain, " "), lambda word: word != "")
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about ``limit`` bytes in their column ``text``.
+
+    A longer text makes up a slice of its own. No text may be null.
+    """
+    for batch in batches:
+        first, size = 0, 0
+        for row, more in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
+            if row > first and size + more > limit:
+                yield batch.slice(first, row - first)
+                first, size = row, 0
+            size += more
+        if first < batch.num_rows:
+            yield batch.slice(first)
+
+
 def packed(table: DataFrame) -> DataFrame:
     """The table with each row folded into one struct column ``row``.
 
