@@ -27,7 +27,7 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: A share is 1 + floor(SCALE * (count + PRIOR) / (all counts + PRIOR * terms)).
 SCALE, PRIOR = 1_000_000_000, 5
 #: Bytes of text that are cut into terms at once, and sources times terms that a shard compares.
-COUNTED_BYTES, SHARD_CELLS = 16 << 20, 1 << 19
+COUNTED_BYTES, SHARD_CELLS = 16 << 20, 1 << 15
 
 
 def term_counts(documents: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def found(spark, rows, least, top):
     return sorted(tuple(r) for r in divergence.source_divergence(docs, least, top).collect())
 
 
-@pytest.mark.parametrize("shard", [1 << 19, 40])
+@pytest.mark.parametrize("shard", [1 << 15, 40])
 def test_equals_plain_count(spark, monkeypatch, shard):
     monkeypatch.setattr(divergence, "SHARD_CELLS", shard)
     draw = random.Random(3)
