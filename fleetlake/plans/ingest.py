@@ -216,6 +216,20 @@ def scan_landed_payloads(spark: SparkSession, root: str) -> DataFrame:
     return pl.scan_landed_payloads(files, staged_lines(spark, files))
 
 
+def raw_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every data line of the landed payloads with all source columns under tidied names.
+
+    Nothing is required of a file but that no line has more fields than the header; the files
+    left out, with the reason, are in :func:`overlong_payloads`.
+    """
+    return pl.raw_lines(staged_lines(spark, FleetTables(spark, root).landed_files))
+
+
+def overlong_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads that raw Bronze rejects, with the reason."""
+    return pl.overlong_payloads(staged_lines(spark, FleetTables(spark, root).landed_files))
+
+
 def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Payloads the scan rejects, with the reason."""
     files = FleetTables(spark, root).landed_files
@@ -274,10 +288,10 @@ def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Bronze landing -------------------------------------------------------------------------
 
-def ingest_plan(t: FleetTables) -> DataFrame:
+def ingest_plan(t: FleetTables, committed: DataFrame) -> DataFrame:
     """Per dataset: its latest reply, chosen resource, landed file and change status.
 
-    ``status`` is ``catalog_failed``, ``no_resource``, ``not_landed``, ``unchanged`` or
+    Changes are told by the ledger ``committed``.  ``status`` is ``catalog_failed``, ``no_resource``, ``not_landed``, ``unchanged`` or
     ``candidate`` (to be parsed; it becomes ``landed`` or ``rejected``).
     """
     replies = t.portal_replies.dropDuplicates(["reply_id"])
@@ -304,7 +318,7 @@ def ingest_plan(t: FleetTables) -> DataFrame:
     plan = (
         parsed.join(chosen, "reply_id", "left")
         .join(newest, "url", "left")
-        .join(ledger.latest_hashes(t.load_ledger), "dataset", "left")
+        .join(ledger.latest_hashes(committed), "dataset", "left")
     )
     status = (
         F.when(F.col("reason").isNotNull(), F.lit("catalog_failed"))
@@ -316,34 +330,53 @@ def ingest_plan(t: FleetTables) -> DataFrame:
     return plan.withColumn("status", status)
 
 
+BRONZE_SCHEMA = (
+    "file_id long, line_no long, fields array<struct<name: string, value: string>>, "
+    "dataset string, bronze_name string"
+)
+
+
+def land_payloads(t: FleetTables, committed: DataFrame, target: str) -> DataFrame:
+    """Land the newest changed payload of each dataset under ``target`` with all its columns.
+
+    One table per landed dataset (``dataset=<dataset>/bronze_name=<slug>``) replaces its earlier
+    copy.  Returns the plan of :func:`ingest_plan` with the final ``status`` and ``lines``.
+    """
+    plan = stage(ingest_plan(t, committed), "ingest-plan")
+    candidates = plan.where(F.col("status") == "candidate").select(
+        "file_id", "dataset", F.col("slug").alias("bronze_name")
+    )
+    files = t.landed_files.join(candidates.select("file_id"), "file_id", "left_semi")
+    parsed = staged_lines(t.spark, files)
+    checks = stage(pl.payload_checks(files, parsed).select("file_id", "reason"), "payload-checks")
+    accepted = candidates.join(checks.where("reason IS NULL"), "file_id", "left_semi")
+    landed = pl.raw_lines(parsed).join(accepted, "file_id")
+    write_table(landed, target, partition_by=["dataset", "bronze_name"], replace_partitions=True)
+    counts = parsed.where("line_no > 0").groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    status = (
+        F.when(F.col("status") != "candidate", F.col("status"))
+        .when(F.col("reject_reason").isNull(), F.lit("landed"))
+        .otherwise(F.lit("rejected"))
+    )
+    return (
+        plan.join(checks.withColumnRenamed("reason", "reject_reason"), "file_id", "left")
+        .join(counts, "file_id", "left")
+        .withColumn("status", status)
+        .withColumn("lines", F.when(F.col("status") == "landed", F.col("lines")).otherwise(F.lit(0)))
+    )
+
+
 def bronze_ingest(
     spark: SparkSession, root: str, bronze_dir: str | None = None
 ) -> DataFrame:
     """Land the newest changed payload of each catalog dataset as a raw Bronze table.
 
-    One Bronze table per landed dataset, named by its resource slug, replaces its earlier
-    copy (``<bronze_dir>/dataset=<dataset>/bronze_name=<slug>``); unchanged payloads are skipped without
-    writing and the ledger is not touched.  Returns one status row per dataset.
+    Each table holds every source column of its payload (:func:`land_payloads`); unchanged
+    payloads are skipped without writing and the ledger is not touched.  Returns one status row
+    per dataset.
     """
     t = FleetTables(spark, root)
-    target = bronze_dir or scratch_dir(spark, "bronze")
-    plan = staged(spark, ingest_plan(t), "ingest-plan")
-    candidates = plan.where(F.col("status") == "candidate").select("file_id", "dataset", "slug")
-    files = t.landed_files.join(candidates.select("file_id"), "file_id", "left_semi")
-    parsed = staged_lines(spark, files)
-    rows = pl.scan_landed_payloads(files, parsed)
-    landed = rows.drop("dataset").join(candidates, "file_id").withColumnRenamed("slug", "bronze_name")
-    write_table(landed, target, partition_by=["dataset", "bronze_name"], replace_partitions=True)
-    counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("__lines"))
-    accepted = pl.payload_checks(files, parsed).select("file_id", "reason")
-    out = plan.join(accepted.withColumnRenamed("reason", "__reject"), "file_id", "left").join(
-        counts, "file_id", "left"
-    )
-    status = F.when(
-        F.col("status") == "candidate",
-        F.when(F.col("__reject").isNull(), F.lit("landed")).otherwise(F.lit("rejected")),
-    ).otherwise(F.col("status"))
-    out = out.withColumn("status", status)
+    out = land_payloads(t, t.load_ledger, bronze_dir or scratch_dir(spark, "bronze"))
     return out.select(
         "dataset",
         "status",
@@ -351,8 +384,5 @@ def bronze_ingest(
         "url",
         "content_hash",
         F.when(F.col("status") == "landed", F.col("slug")).alias("bronze_name"),
-        F.when(F.col("status") == "landed", F.coalesce(F.col("__lines"), F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("lines"),
+        "lines",
     )

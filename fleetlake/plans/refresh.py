@@ -1,37 +1,24 @@
 """The refresh lifecycle: Gold for a snapshot, one incremental refresh, and a backfill.
 
 A refresh takes fleet releases through the hash gate, snapshot naming, the rerun guard and
-the predecessor search, writes Silver and Gold, and commits the load ledger **last**.  The
-ledger row is the commit: a snapshot directory without a ledger row is a failed attempt
-that the next run replaces, so a crash at any point leaves nothing half-committed and a
-rerun commits exactly once.
+the predecessor search, writes Silver and Gold, and commits the load ledger **last**.  Until then
+nothing that it wrote can be seen (:mod:`fleetlake.sources.warehouse`), so a crash at any point leaves
+nothing half-committed and a rerun commits exactly once.
 
 Deciding and doing are separate.  The decision walks the releases in publication order
-against the ledger — a small control table (one row per load) — because each decision
+against the ledger entries of their datasets — one small row per load — because each decision
 depends on the commits before it.  The work for every release that commits is then done in
-a handful of Spark jobs, whatever the number of releases: one Silver write for all of them
-(partitioned by snapshot), one roll-up, one write per Gold table (partitioned by snapshot)
-and one ledger append.
-
-State lives in a *warehouse* folder::
-
-    <warehouse>/silver/dataset=<d>/snapshot=<s>/   Silver snapshots
-    <warehouse>/gold/<table>/snapshot=<s>/         Gold tables of each committed snapshot
-    <warehouse>/ledger/                            this warehouse's ledger rows (appended)
-    <warehouse>/work/                              staged inputs and roll-ups
-
-The committed ledger is the landed ``load_ledger`` table plus the warehouse's own rows.
+a handful of Spark jobs, whatever the number of releases: one Silver write for all of them,
+one roll-up, one write per Gold table and one commit.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlake.operators.contracts import ContractError
 from fleetlake.plans import gold
@@ -39,6 +26,7 @@ from fleetlake.plans.fleet import pair_silver, pick_previous, pick_release, rele
 from fleetlake.plans.releases import Release
 from fleetlake.plans.silver import (
     SILVER_COLUMNS,
+    SILVER_CONTRACT,
     check_dimensions,
     conform_lines,
     required_field_counts,
@@ -46,12 +34,8 @@ from fleetlake.plans.silver import (
 from fleetlake.session import scratch_dir
 from fleetlake.sources.sinks import write_table
 from fleetlake.sources.tables import FleetTables
+from fleetlake.sources.warehouse import Warehouse
 
-LEDGER_SCHEMA = (
-    "entry_id long, dataset string, seq long, content_hash string, snapshot string, "
-    "committed_at timestamp"
-)
-LEDGER_COLUMNS = ["entry_id", "dataset", "seq", "content_hash", "snapshot", "committed_at"]
 MANIFEST_SCHEMA = "table_name string, rows bigint"
 
 
@@ -59,17 +43,13 @@ class SnapshotConflict(ContractError):
     """The requested snapshot is already committed; the refresh refuses to rebuild it."""
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def open_warehouse(spark: SparkSession, t: FleetTables, folder: str) -> Warehouse:
+    return Warehouse(spark, folder, t.load_ledger)
 
 
 def committed_ledger(spark: SparkSession, t: FleetTables, warehouse: str) -> DataFrame:
     """Landed ledger entries plus the warehouse's own commits."""
-    own = _read_or_empty(spark, f"{warehouse}/ledger", LEDGER_SCHEMA)
-    return t.load_ledger.select(*LEDGER_COLUMNS).unionByName(own.select(*LEDGER_COLUMNS))
+    return open_warehouse(spark, t, warehouse).ledger()
 
 
 # --- Gold for one snapshot ------------------------------------------------------------------
@@ -148,7 +128,6 @@ def gold_metrics(
 class Commit:
     release: Release
     seq: int
-    entry_id: int
     previous_snapshot: str | None
     previous: Release | None
 
@@ -176,16 +155,19 @@ def _release_from(row) -> Release:
 
 
 def decide(
-    releases: list[Release], catalog: list[Release], ledger_rows: list
+    releases: list[Release],
+    catalog: list[Release],
+    ledger_rows: list,
+    unusable: Collection[int] = (),
 ) -> tuple[list[Outcome], list[Commit]]:
     """Walk ``releases`` in order against the ledger, as each refresh would see it.
 
     ``catalog`` is every known release in publication order (to find the release a
-    predecessor snapshot was loaded from).  Returns one outcome per release and the
-    commits to make, in order.
+    predecessor snapshot was loaded from).  Releases with an id in ``unusable`` have no Silver:
+    they fail where they would commit, and the others go on.  Returns one outcome per release
+    and the commits to make, in order.
     """
     state: dict[str, _DatasetState] = {}
-    max_entry = -1
     for r in sorted(ledger_rows, key=lambda r: (r["dataset"], r["seq"])):
         s = state.setdefault(r["dataset"], _DatasetState())
         s.latest_hash = r["content_hash"]
@@ -193,7 +175,6 @@ def decide(
         prev = s.snapshots.get(r["snapshot"])
         if prev is None or prev[0] < int(r["seq"]):
             s.snapshots[r["snapshot"]] = (int(r["seq"]), r["content_hash"])
-        max_entry = max(max_entry, int(r["entry_id"]))
 
     outcomes: list[Outcome] = []
     commits: list[Commit] = []
@@ -205,6 +186,9 @@ def decide(
         if rel.snapshot in s.snapshots:
             outcomes.append(Outcome(rel, "conflict"))
             continue
+        if rel.release_id in unusable:
+            outcomes.append(Outcome(rel, "failed"))
+            continue
         below = [name for name in s.snapshots if name < rel.snapshot]
         previous_snapshot = max(below) if below else None
         previous = None
@@ -214,133 +198,115 @@ def decide(
             own = [c for c in loaded if c.snapshot == previous_snapshot]
             previous = (own or loaded or [None])[0]
         s.max_seq += 1
-        max_entry += 1
         s.latest_hash = rel.content_md5
         s.snapshots[rel.snapshot] = (s.max_seq, rel.content_md5)
-        commits.append(Commit(rel, s.max_seq, max_entry, previous_snapshot, previous))
+        commits.append(Commit(rel, s.max_seq, previous_snapshot, previous))
         outcomes.append(Outcome(rel, "committed", previous_snapshot, s.max_seq))
     return outcomes, commits
 
 
 # --- doing ----------------------------------------------------------------------------------
 
-def _ids_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+LOADS_SCHEMA = (
+    "release_id long, dataset string, snapshot string, seq long, content_hash string, "
+    "previous_release_id long"
+)
+
 
+def store_loads(
+    wh: Warehouse, loads: DataFrame, silver: DataFrame, previous: DataFrame
+) -> tuple[DataFrame, set[str]]:
+    """Write Silver and Gold of many loads and commit them together.
 
-def materialize(
-    spark: SparkSession, t: FleetTables, warehouse: str, commits: list[Commit]
-) -> dict[int, dict]:
+    ``loads`` has one row per load (``LOADS_SCHEMA``); a load is a release of a dataset.
+    ``silver`` holds the Silver rows of the loads, and ``previous`` those of their predecessors
+    that are no loads themselves, both with ``release_id``.  Returns per load ``silver_rows``,
+    ``total_veiculos`` and ``gold_tables``, and the datasets whose commit was refused.
+    """
+    attempt, spark = wh.new_attempt(), wh.spark
+    place = loads.select("release_id", "dataset", "snapshot")
+    path = wh.write(silver.join(place, "release_id"), "silver", attempt)
+    schema = "release_id long, " + ", ".join(map(" ".join, SILVER_CONTRACT))
+    stored = spark.read.schema(schema).parquet(path).drop("dataset", "snapshot").unionByName(previous)
+
+    # Gold: one roll-up of every release involved, then each table for all loads.
+    rolled = gold.rollup(gold.measures(stored, ["release_id"]), by=["release_id"])
+    base = spark.read.parquet(write_table(rolled, f"{wh.folder}/work/{attempt}/rollup"))
+    pairs = loads.where("previous_release_id IS NOT NULL").select("release_id", "previous_release_id")
+    for name, table in gold.gold_tables_by_release(base, pairs).items():
+        rows = table.join(place, "release_id").drop("release_id")
+        wh.write(rows.orderBy("dataset", "snapshot", *gold.stored_order(name)), f"gold/{name}", attempt)
+
+    refused = wh.commit(loads.select("dataset", "seq", "content_hash", "snapshot"), attempt)
+    always = sorted(set(gold.SCHEMAS) - {gold.SNAPSHOT_DELTA})
+    with_delta = F.array(*map(F.lit, sorted(gold.SCHEMAS)))
+    totals = base.groupBy("release_id").agg(
+        F.sum("rows").alias("silver_rows"), F.sum("vehicles").alias("total_veiculos")
+    )
+    done = loads.join(totals, "release_id", "left").na.fill(0, ["silver_rows", "total_veiculos"])
+    tables = F.when(F.col("previous_release_id").isNull(), F.array(*map(F.lit, always))).otherwise(with_delta)
+    return done.select("release_id", "silver_rows", "total_veiculos", tables.alias("gold_tables")), refused
+
+
+def unusable_releases(t: FleetTables, release_ids: Collection[int]) -> set[int]:
+    """The releases without Silver: a required column is null in every line, or there is no line."""
+    lines = t.fleet_bronze.where(F.col("release_id").isin(*release_ids))
+    usable = required_field_counts(lines, ["release_id"]).where("NOT fails_required")
+    return set(release_ids) - {row["release_id"] for row in usable.collect()}
+
+
+def materialize(t: FleetTables, wh: Warehouse, commits: list[Commit]) -> dict[int, dict]:
     """Write Silver and Gold for every commit, then append their ledger rows.
 
-    Returns, per committed release id, ``silver_rows`` and ``gold_tables``.
+    Returns, per committed release id, ``silver_rows`` and ``gold_tables``.  Fails if another
+    refresh has committed to the same dataset in the meantime.
     """
+    n_rules = check_dimensions(t.dim_uf, t.dim_montadoras)
     if not commits:
         return {}
-    run = uuid.uuid4().hex[:12]
-    work = f"{warehouse}/work/{run}"
-    n_rules = check_dimensions(t.dim_uf, t.dim_montadoras)
-
-    places = "release_id bigint, dataset string, snapshot string not null"
-    committed = _ids_frame(
-        spark,
-        [(c.release.release_id, c.release.dataset, c.release.snapshot) for c in commits],
-        places,
-    )
-    pairs_rows = [
-        (c.release.release_id, c.previous.release_id) for c in commits if c.previous is not None
-    ]
-    pairs = _ids_frame(spark, pairs_rows, "release_id bigint, previous_release_id bigint")
-    needed = {c.release.release_id for c in commits} | {p for _, p in pairs_rows}
-
-    bronze = t.fleet_bronze.where(F.col("release_id").isin(sorted(needed)))
-    checks = (
-        required_field_counts(bronze, ["release_id"]).select("release_id", "fails_required").collect()
+    new = {c.release.release_id for c in commits}
+    earlier = {
+        c.previous.release_id: (c.previous.release_id, c.release.dataset, c.previous_snapshot)
+        for c in commits
+        if c.previous is not None and c.previous.release_id not in new
+    }
+    # A predecessor that this warehouse committed earlier is read from its stored snapshot.
+    places = wh.spark.createDataFrame(
+        list(earlier.values()), "release_id long, dataset string, snapshot string"
     )
-    failing = {r["release_id"] for r in checks if r["fails_required"]}
-    present = {r["release_id"] for r in checks}
-    bad = sorted(failing | (needed - present))
+    places = places.join(wh.commits().select("dataset", "snapshot"), ["dataset", "snapshot"], "left_semi")
+    own = {row["release_id"] for row in places.collect()}
+    bad = unusable_releases(t, earlier.keys() - own) if earlier.keys() - own else set()
     if bad:
-        # What comes before the first commit that needs a bad release is sound and stays.
-        needs = [{c.release.release_id, c.previous and c.previous.release_id} for c in commits]
-        sound = next(i for i, ids in enumerate(needs) if ids & set(bad))
-        materialize(spark, t, warehouse, commits[:sound])
-        raise ContractError(f"releases {bad}: a required column is empty or missing")
-
+        raise ContractError(f"releases {sorted(bad)}: a required column is empty or missing")
     years = t.fleet_releases.select("release_id", "snapshot_year")
 
-    def conformed(releases: set[int]) -> DataFrame:
-        lines = bronze.where(F.col("release_id").isin(sorted(releases)))
+    def conformed(releases: Collection[int]) -> DataFrame:
+        lines = t.fleet_bronze.where(F.col("release_id").isin(*releases))
         return conform_lines(
             lines.join(years, "release_id", "inner"),
             t.dim_uf, t.dim_montadoras, F.col("snapshot_year"), n_rules, keep=["release_id"],
         )
 
-    # Silver snapshots of the committed releases: an existing folder for one of these
-    # snapshots is a failed attempt (they are not committed), so its partition is replaced.
-    new = {c.release.release_id for c in commits}
-    silver_out = conformed(new).join(committed, "release_id").select(
-        *SILVER_COLUMNS, "dataset", "snapshot"
-    )
-    write_table(
-        silver_out, f"{warehouse}/silver", partition_by=["dataset", "snapshot"],
-        replace_partitions=True,
-    )
-    # A predecessor that this warehouse committed earlier is read from its stored snapshot.
-    own = _read_or_empty(spark, f"{warehouse}/ledger", LEDGER_SCHEMA).select("dataset", "snapshot")
-    earlier = [
-        (c.previous.release_id, c.release.dataset, c.previous_snapshot)
-        for c in commits
-        if c.previous is not None and c.previous.release_id not in new
-    ]
-    earlier = _ids_frame(spark, sorted(set(earlier)), places).join(own, ["dataset", "snapshot"], "left_semi")
-    earlier = [(r["release_id"], r["dataset"], r["snapshot"]) for r in earlier.collect()]
-    stored = (
-        spark.read.schema(silver_out.schema)
-        .parquet(f"{warehouse}/silver")
-        .join(
-            F.broadcast(committed.unionByName(_ids_frame(spark, earlier, places))),
-            ["dataset", "snapshot"],
-        )
-        .select(*SILVER_COLUMNS, "release_id")
-    )
-    silver_rows = {
-        r["release_id"]: r["n"]
-        for r in stored.groupBy("release_id").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    missing = needed - new - {release for release, _, _ in earlier}
-    silver = stored.unionByName(conformed(missing)) if missing else stored
-
-    # Gold: one roll-up of every release involved, then each table for all commits.
-    write_table(
-        gold.rollup(gold.measures(silver, ["release_id"]), by=["release_id"]), f"{work}/rollup"
+    loads = wh.spark.createDataFrame(
+        [
+            (
+                c.release.release_id, c.release.dataset, c.release.snapshot, c.seq,
+                c.release.content_md5, c.previous and c.previous.release_id,
+            )
+            for c in commits
+        ],
+        LOADS_SCHEMA,
     )
-    base = spark.read.parquet(f"{work}/rollup")
-    tables = gold.gold_tables_by_release(base, pairs if pairs_rows else None)
-    written: dict[int, list[str]] = {c.release.release_id: [] for c in commits}
-    with_pred = {rid for rid, _ in pairs_rows}
-    for name, table in tables.items():
-        out = table.join(committed.select("release_id", "snapshot"), "release_id").drop("release_id")
-        out = out.orderBy("snapshot", *gold.stored_order(name))
-        write_table(out, f"{warehouse}/gold/{name}", partition_by=["snapshot"], replace_partitions=True)
-        for c in commits:
-            if name != gold.SNAPSHOT_DELTA or c.release.release_id in with_pred:
-                written[c.release.release_id].append(name)
-
-    # Commit: the ledger rows, appended only after every write succeeded.
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ledger_rows = [
-        (c.entry_id, c.release.dataset, c.seq, c.release.content_md5, c.release.snapshot, now)
-        for c in commits
-    ]
-    # One file, so that a crash leaves all of these commits or none.
-    spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{warehouse}/ledger"
-    )
-    return {
-        rid: {"silver_rows": int(silver_rows.get(rid, 0)), "gold_tables": sorted(names)}
-        for rid, names in written.items()
-    }
+    silver_schema = ", ".join(map(" ".join, SILVER_CONTRACT))
+    previous = wh.read("silver", silver_schema).join(places, ["dataset", "snapshot"])
+    previous = previous.select("release_id", *SILVER_COLUMNS)
+    if earlier.keys() - own:
+        previous = previous.unionByName(conformed(earlier.keys() - own))
+    done, refused = store_loads(wh, loads, conformed(new), previous)
+    if refused:
+        raise SnapshotConflict(f"another refresh has committed to {sorted(refused)}; nothing of it was replaced")
+    return {row["release_id"]: row.asDict() for row in done.collect()}
 
 
 def _catalog(t: FleetTables) -> list[Release]:
@@ -372,13 +338,16 @@ def incremental_refresh(
     t = FleetTables(spark, root)
     wh = warehouse or scratch_dir(spark, "warehouse")
     release = pick_release(t, release_id)
-    ledger = committed_ledger(spark, t, wh).collect()
+    house = open_warehouse(spark, t, wh)
+    ledger = house.ledger().where(F.col("dataset") == release.dataset).collect()
     (outcome,), commits = decide([release], _catalog(t), ledger)
     if outcome.status == "conflict":
         raise SnapshotConflict(
             f"snapshot {release.snapshot} is already committed; refusing to rebuild it"
         )
-    done = materialize(spark, t, wh, commits).get(release.release_id, {})
+    if commits and unusable_releases(t, {release.release_id}):
+        raise ContractError(f"release {release.release_id}: a required column is empty or missing")
+    done = materialize(t, house, commits).get(release.release_id, {})
     row = (
         release.release_id,
         outcome.status,
@@ -395,21 +364,51 @@ BACKFILL_SCHEMA = (
 )
 
 
+def replay_history(t: FleetTables, wh: Warehouse) -> list[Outcome]:
+    """Take every release through the refresh in publication order and store what commits.
+
+    A release whose Silver fails for a missing required column has the outcome ``failed``; it
+    leaves no trace, and the later ones go on.
+    """
+    catalog = _catalog(t)
+    ledger = wh.ledger().join(t.fleet_releases.select("dataset"), "dataset", "left_semi").collect()
+    unusable = unusable_releases(t, {release.release_id for release in catalog})
+    outcomes, commits = decide(catalog, catalog, ledger, unusable)
+    materialize(t, wh, commits)
+    return outcomes
+
+
 def history_backfill(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replay every release in publication order through the refresh; one outcome per release.
 
     Each release sees the ledger left by the ones before it (its own commits included); a
     conflict is recorded and the sequence continues.  Silver and Gold are written for
-    every committed release and one ledger row is appended per commit, in order.
+    every committed release and one ledger row is appended per commit, in order.  Releases that
+    lack a required column fail the job at its end, when all others are committed.
     """
     t = FleetTables(spark, root)
-    wh = warehouse or scratch_dir(spark, "warehouse")
-    catalog = _catalog(t)
-    ledger = committed_ledger(spark, t, wh).collect()
-    outcomes, commits = decide(catalog, catalog, ledger)
-    materialize(spark, t, wh, commits)
+    outcomes = replay_history(t, open_warehouse(spark, t, warehouse or scratch_dir(spark, "warehouse")))
+    bad = [o.release.release_id for o in outcomes if o.status == "failed"]
+    if bad:
+        raise ContractError(f"releases {bad}: a required column is empty or missing")
     rows = [
         (o.release.release_id, o.release.snapshot, o.status, o.previous_snapshot, o.seq)
         for o in outcomes
     ]
     return spark.createDataFrame(rows, BACKFILL_SCHEMA)
+
+
+def gold_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the warehouse from its releases and return all stored Gold tables as one.
+
+    The releases are replayed into an empty ledger, so the tables of every snapshot that they can
+    give stand side by side, for trends and recovery.  One row per row of a stored table:
+    ``snapshot, table_name`` and all Gold columns, null where a table lacks one.  Releases
+    without a required column are left out.
+    """
+    t = FleetTables(spark, root)
+    wh = Warehouse(spark, warehouse or scratch_dir(spark, "warehouse"), t.load_ledger.limit(0))
+    replay_history(t, wh)
+    return gold.long_table(
+        {name: wh.read(f"gold/{name}", schema) for name, schema in gold.SCHEMAS.items()}, ["snapshot"]
+    )

@@ -12,6 +12,8 @@ Hashing never decodes: the change detector fingerprints the bytes exactly as sto
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +51,7 @@ LINES_SCHEMA = "file_id long, line_no long, line string"
 _LINES_ARROW = pa.schema(
     [("file_id", pa.int64()), ("line_no", pa.int64()), ("line", pa.string())]
 )
-_BATCH_LINES = 8192
+_BATCH_LINES, _BATCH_CHARS, _CHUNK_BYTES = 8192, 4 << 20, 1 << 20
 
 
 def content_hash(payloads: DataFrame, content: str = "content") -> DataFrame:
@@ -65,51 +67,73 @@ def payload_lines(payloads: DataFrame) -> DataFrame:
     Each payload is decoded on an executor: the first member of a ZIP archive (detected by
     its magic bytes, whatever the declared format), UTF-8 when the bytes are valid UTF-8 and
     Latin-1 otherwise, a leading byte-order mark dropped.  LF or CRLF ends a line and a
-    final empty line is no line.  Lines stream out in Arrow batches, so a large payload is
-    never held twice.  The task function only uses the standard library and pyarrow, so
-    executors need nothing else installed.
+    final empty line is no line.  An archive that is damaged or locked has no lines.
+
+    Unpacking and decoding go through the payload in chunks, twice: once to tell the charset
+    and once for the lines, which leave in Arrow batches.  So the memory of a task holds the
+    payload as it was landed and one batch, however large the text in an archive is.  The task
+    function only uses the standard library and pyarrow, so executors need nothing else
+    installed.
     """
-    zip_magic = ZIP_MAGIC
-    batch_lines = _BATCH_LINES
+    zip_magic, chunk_bytes = ZIP_MAGIC, _CHUNK_BYTES
+    batch_lines, batch_chars = _BATCH_LINES, _BATCH_CHARS
     schema = _LINES_ARROW
 
-    def decode(batches):
+    def open_bytes(data):
+        import io as _io
+        import zipfile as _zipfile
+
+        if data[:4] != zip_magic:
+            return _io.BytesIO(data)
+        archive = _zipfile.ZipFile(_io.BytesIO(data))
+        names = archive.namelist()
+        return archive.open(names[0]) if names else _io.BytesIO()
+
+    def open_text(data):
+        import codecs as _codecs
         import io as _io
         import zipfile as _zipfile
+        import zlib as _zlib
+
+        decoder, encoding = _codecs.getincrementaldecoder("utf-8")(), "utf-8-sig"
+        try:
+            with open_bytes(data) as stream:
+                more = True
+                while more:
+                    chunk = stream.read(chunk_bytes)
+                    more = bool(chunk)
+                    try:
+                        if encoding != "latin-1":
+                            decoder.decode(chunk, final=not more)
+                    except UnicodeDecodeError:
+                        encoding = "latin-1"
+        except (_zipfile.BadZipFile, _zlib.error, EOFError, RuntimeError):
+            return _io.StringIO()  # damaged or locked
+        return _io.TextIOWrapper(open_bytes(data), encoding=encoding, newline="\n")
 
+    def decode(batches):
         import pyarrow as _pa
 
+        def batch_of(file_id, end, lines):
+            ids = _pa.array([file_id] * len(lines), _pa.int64())
+            numbers = _pa.array(range(end - len(lines), end), _pa.int64())
+            return _pa.RecordBatch.from_arrays([ids, numbers, _pa.array(lines, _pa.string())], schema=schema)
+
         for batch in batches:
-            ids = batch.column("file_id").to_pylist()
-            contents = batch.column("content")
-            for i, file_id in enumerate(ids):
-                data = contents[i].as_py()
+            for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content")):
+                data = content.as_py()
                 if data is None:
                     continue
-                if data[:4] == zip_magic:
-                    with _zipfile.ZipFile(_io.BytesIO(data)) as archive:
-                        names = archive.namelist()
-                        data = archive.read(names[0]) if names else b""
-                try:
-                    text = data.decode("utf-8")
-                except UnicodeDecodeError:
-                    text = data.decode("latin-1")
-                if text.startswith("\ufeff"):
-                    text = text[1:]
-                lines = text.split("\n")
-                if lines and lines[-1] == "":
-                    lines.pop()
-                lines = [p[:-1] if p.endswith("\r") else p for p in lines]
-                for start in range(0, len(lines), batch_lines):
-                    chunk = lines[start : start + batch_lines]
-                    yield _pa.RecordBatch.from_arrays(
-                        [
-                            _pa.array([file_id] * len(chunk), _pa.int64()),
-                            _pa.array(range(start, start + len(chunk)), _pa.int64()),
-                            _pa.array(chunk, _pa.string()),
-                        ],
-                        schema=schema,
-                    )
+                lines, chars, number = [], 0, 0
+                with open_text(data) as text:
+                    for number, line in enumerate(text, 1):
+                        lines.append(line.removesuffix("\n").removesuffix("\r"))
+                        chars += len(line)
+                        if len(lines) == batch_lines or chars > batch_chars:
+                            yield batch_of(file_id, number, lines)
+                            lines, chars = [], 0
+                if lines:
+                    yield batch_of(file_id, number, lines)
 
     return payloads.select("file_id", "content").mapInArrow(decode, LINES_SCHEMA)
 
@@ -263,6 +287,52 @@ def rejected_payloads(files: DataFrame, parsed: DataFrame) -> DataFrame:
     return payload_checks(files, parsed).where(F.col("reason").isNotNull()).select("file_id", "reason")
 
 
+# --- raw Bronze -----------------------------------------------------------------------------
+
+def overlong_payloads(parsed: DataFrame) -> DataFrame:
+    """Files that raw Bronze cannot hold, with the reason: a line has more fields than the header."""
+    header = parsed.where(F.col("line_no") == 0).select("file_id", F.col("n_fields").alias("expected"))
+    long = parsed.where(F.col("line_no") > 0).join(header, "file_id").where("n_fields > expected")
+    reason = F.lit("line with more fields than the header").alias("reason")
+    return long.select("file_id", reason).distinct()
+
+
+def raw_lines(parsed: DataFrame) -> DataFrame:
+    """Every data line with all source columns: ``file_id, line_no, fields``.
+
+    ``fields`` pairs each tidied header name with the line's text, in header order, so a new
+    or unexpected column needs no new schema and columns of equal name stay apart.  Null tokens
+    and fields missing at the end of a short line are null; all other text is unchanged.  No
+    column is required.  Files in :func:`overlong_payloads` give no rows.
+    """
+    header = parsed.where(F.col("line_no") == 0).select(
+        "file_id", F.transform("fields", bronze_name).alias("names")
+    )
+    lines = parsed.where(F.col("line_no") > 0).join(overlong_payloads(parsed), "file_id", "left_anti")
+    named = F.transform(
+        F.col("names"),
+        lambda name, i: F.struct(name.alias("name"), cell_value(F.get("fields", i)).alias("value")),
+    )
+    return lines.join(header, "file_id").select("file_id", "line_no", named.alias("fields"))
+
+
+def raw_columns(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, keys: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Raw Bronze lines with the given canonical columns as plain columns, null where absent.
+
+    Header names are mapped once per file (``keys``), as they are the same in all its lines.
+    The first header field with the canonical name counts.
+    """
+    names = raw.groupBy(*keys).agg(F.first(F.transform("fields", lambda f: f["name"])).alias("names"))
+    canonical = names.select(*keys, F.transform("names", canonical_name).alias("names"))
+    places = canonical.select(
+        *keys, *[F.array_position("names", F.lit(c)).cast("int").alias(f"__pos_{c}") for c in columns]
+    )
+    return raw.join(places, list(keys)).select(
+        *[c for c in raw.columns if c != "fields"],
+        *[F.get("fields", F.col(f"__pos_{c}") - 1)["value"].alias(c) for c in columns],
+    )
+
+
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """Data lines whose field count differs from the header's: ``long`` or ``short``."""
     info = _header_info(parsed).select("file_id", "expected")

@@ -5,6 +5,7 @@ import json
 from datetime import datetime
 
 from fleetlake.plans.ingest import bronze_ingest
+from fleetlake.sources.payloads import raw_columns
 
 HEADER = "UF;Município;Marca Modelo;Ano Fabricação Veículo CRV;Qtd. Veículos\r\n"
 DAY = datetime(2024, 1, 1)
@@ -46,5 +47,5 @@ def test_datasets_with_one_slug_land_apart_and_replace_their_own_table(spark, wo
     for _ in range(2):
         found = bronze_ingest(spark, workdir, f"{workdir}/bronze").collect()
         assert {r.status for r in found} == {"landed"} and len({r.bronze_name for r in found}) == 1
-        stored = spark.read.parquet(f"{workdir}/bronze").select("dataset", "uf").collect()
+        stored = raw_columns(spark.read.parquet(f"{workdir}/bronze")).select("dataset", "uf").collect()
         assert sorted(map(tuple, stored)) == [("a", "SP"), ("b", "RJ")]

@@ -93,8 +93,11 @@ def test_retry_after_a_crash_commits_once(spark, world, workdir, monkeypatch):
     run = refresh.incremental_refresh(spark, world, 1003, warehouse=wh).first()
     assert run.status == "committed"
     assert spark.read.parquet(f"{wh}/ledger").count() == 1
-    silver = spark.read.parquet(f"{wh}/silver").where(F.col("snapshot") == run.snapshot)
-    assert silver.count() == run.silver_rows
+    # The first attempt left Silver behind, but only the committed one is read.
+    assert len({path.split("attempt=")[1][:36] for path in spark.read.parquet(f"{wh}/silver").inputFiles()}) == 2
+    house = refresh.open_warehouse(spark, refresh.FleetTables(spark, world), wh)
+    silver = house.read("silver", "modelo string").where(F.col("snapshot") == run.snapshot)
+    assert silver.count() == run.silver_rows > 0
 
 
 def test_backfill_continues_past_conflicts(spark, world, workdir):
