@@ -4,14 +4,14 @@ Lookups are left equi-joins against the active rows of a dimension.  Catalyst br
 the dimension when its size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and
 falls back to a shuffle join otherwise (AQE splits skewed keys there).
 
-Rule classification is a theta join: each distinct label is tested against every rule's
-regular expression.  It runs on distinct labels, never on fact rows, so the regex work is
-labels x rules.  The planner chooses the join by the real size of the rule table.
+Rule classification tests distinct labels, never fact rows, against the regular expressions of the
+rules.  An index of short pieces of text leads from each label to the rules that it can match, so
+the regex work does not grow with labels times rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.text import (
@@ -76,24 +76,63 @@ def validate_rules(
     return int(row["n"])
 
 
+def needed_grams(pattern: str) -> Column:
+    """Pieces of two or three characters of which a text that matches the regex has at least one.
+
+    One piece per branch of the pattern, from its longest stretch of plain characters.  Null when a
+    branch has none, or when the pattern has parts that this reading doesn't cover (flags, nested
+    groups, letters behind a backslash).
+    """
+    gap = "\x00"
+    plain = F.col(pattern)
+    for part in (r"\\[^\p{L}\p{N}]", r"\[[^\[\]]*\]", r"\([^()]*\)", r"(?s).\{[^{}]*\}", r"(?s).[?*]"):
+        plain = F.regexp_replace(plain, part, gap)
+    covered = ~F.contains(F.col(pattern), F.lit("(?")) & ~plain.rlike(r"[\\()\[\]{}]")
+    grams = F.transform(
+        F.split(plain, r"\|"),
+        lambda branch: F.substring(
+            F.array_max(
+                F.transform(
+                    F.split(branch, "[\x00.^$+?*]"),
+                    lambda piece: F.struct(F.length(piece).alias("length"), piece.alias("piece")),
+                )
+            )["piece"],
+            1,
+            3,
+        ),
+    )
+    return F.when(covered & F.forall(grams, lambda gram: F.length(gram) > 1), F.array_distinct(grams))
+
+
+def text_grams(text: str) -> Column:
+    """All pieces of two and three characters of a text, each once."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    twos = F.transform(places, lambda i: F.substring(text, i, F.lit(2)))
+    threes = F.transform(places, lambda i: F.substring(text, i, F.lit(3)))
+    return F.array_distinct(F.concat(twos, threes))
+
+
 def rule_matches(labels: DataFrame, label: str, rules: DataFrame) -> DataFrame:
     """The labels with ``__maker`` and ``__order`` of every rule that matches, null if none does.
 
-    Only distinct labels meet the rules.  The planner picks the join by the real size of the
-    rule table, which may have any number of rows.
+    Only distinct labels meet the rules.  An equi-join on short pieces of text finds the rules
+    that a label can match at all, and only these run as regular expressions.  Rules that need no
+    particular text meet every label.
     """
     prepared = rules.select(
         word_bounded_pattern("padrao_match").alias("__pattern"),
         F.col("montadora_canonica").alias("__maker"),
         F.col("rule_order").alias("__order"),
+        needed_grams("padrao_match").alias("__grams"),
     )
-    found = (
-        labels.select(F.col(label).alias("__text"))
-        .distinct()
-        .join(prepared, F.regexp_like(F.col("__text"), F.col("__pattern")))
-        .drop("__pattern")
-    )
-    return labels.join(found, F.col(label) == F.col("__text"), "left").drop("__text")
+    texts = labels.select(F.col(label).alias("__text")).distinct()
+    matches = F.regexp_like(F.col("__text"), F.col("__pattern"))
+    found = ["__text", "__maker", "__order"]
+    indexed = prepared.withColumn("__gram", F.explode("__grams"))
+    candidates = texts.withColumn("__gram", F.explode(text_grams("__text"))).join(indexed, "__gram")
+    matched = candidates.where(matches).select(found).distinct()
+    matched = matched.union(texts.join(prepared.where("__grams IS NULL"), matches).select(found))
+    return labels.join(matched, F.col(label) == F.col("__text"), "left").drop("__text")
 
 
 def classify_by_rules(

@@ -13,10 +13,14 @@ total is null; shares are fractions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import stage
+
 
 def total_of(weight: str = "vehicles") -> Column:
     """Sum of the weight, nulls skipped, 0 when every value is null."""
@@ -65,102 +69,67 @@ def share_of_total(
 ) -> DataFrame:
     """Add ``total / G``: G is ``grand`` (a scalar) or, with ``within``, the group's total.
 
-    Null when the denominator is 0.  With ``within`` the denominator is a window sum over
-    the already aggregated rows of each group, which are few per group.
+    Null when the denominator is 0.  With ``within`` each group is summed and joined back, so
+    that no task has to hold a large one; null group values match each other.
     """
     if within:
-        denom = F.sum(F.col(total)).over(Window.partitionBy(*within))
-    elif grand is not None:
+        sums = grouped.groupBy(*[F.col(c).alias(f"__of_{c}") for c in within]).agg(
+            F.sum(total).alias("__group_total")
+        )
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in within])
+        share = F.try_divide(F.col(total), F.col("__group_total")).cast("double").alias(out)
+        return grouped.join(sums, same).select(*grouped.columns, share)
+    if grand is not None:
         denom = grand
     else:
         denom = grand_total(grouped, total)
     return grouped.withColumn(out, F.try_divide(F.col(total), denom).cast("double"))
 
 
-def magnitude_bucket(c: Column) -> Column:
-    """Order-preserving bucket of an integer: ``sign * (floor(log2 |c|) + 1)``, 0 for 0.
-
-    Larger values never fall in a smaller bucket, and a ``bigint`` has at most 64 buckets
-    on each side of zero, so a table of buckets has at most 129 rows per group.
-    """
-    return (
-        F.when(c > 0, F.floor(F.log2(c)) + 1)
-        .when(c == 0, F.lit(0))
-        .otherwise(-(F.floor(F.log2(-c)) + 1))
-        .cast("int")
-    )
-
-
 def pareto(
     totals: DataFrame,
     key: str,
     total: str = "total_veiculos",
-    grand: Column | None = None,
     rank_out: str = "ranking_modelo",
     share_out: str = "participacao_pct",
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Rank keys 1..n by ``total`` descending (ties by key ascending) with cumulative share.
 
-    A global window would move every row into one task.  Instead the ranks come from a
-    histogram of totals (one row per distinct total), whose running counts and sums are a
-    two-level prefix sum: the histogram is cut into order-preserving magnitude buckets
-    (at most 129 per group, so their own running sums are a window over a bounded table),
-    and within each bucket a window runs in parallel with the others.  Each row's rank is
-    the rows ranked before its total plus its position among the rows of equal total, and
-    its cumulative sum is the weight before plus position times total.  The result equals
-    the plain ``row_number``/running-sum window exactly.  With ``by`` (e.g. a release id)
-    the curve is computed independently per group and the grand total is the group's.
+    A global window would move every row into one task.  Instead the rows are cut into ranges of
+    that order, each is counted and summed, and a window over these few sums says what comes
+    before each range; within the ranges windows run in parallel.  Keys take part in the order,
+    so rows of equal totals are cut like any others.  The ranges are stored first, because
+    a repeated task could cut them elsewhere.
+
+    With ``by`` (e.g. a release id) the curve is computed independently per group.  The share
+    refers to the sum of all totals, and is null where that is 0.
     """
     by = list(by)
-    hist = totals.groupBy(*by, total).agg(F.count(F.lit(1)).alias("__n")).withColumn(
-        "__bucket", magnitude_bucket(F.col(total))
-    )
-    weight = F.col(total) * F.col("__n")
-    buckets = hist.groupBy(*by, "__bucket").agg(
-        F.sum("__n").alias("__bn"), F.sum(weight).alias("__bw")
-    )
-    earlier = (
-        Window.partitionBy(*by)
-        .orderBy(F.col("__bucket").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    order = [F.col(total).desc(), F.col(key).asc()]
+    ranges = stage(
+        totals.repartitionByRange(*[F.col(c).asc() for c in by], *order).withColumn(
+            "__range", F.spark_partition_id()
+        ),
+        "ranges",
     )
-    buckets = buckets.select(
-        *by,
-        "__bucket",
-        F.coalesce(F.sum("__bn").over(earlier), F.lit(0)).alias("__bucket_rows"),
-        F.coalesce(F.sum("__bw").over(earlier), F.lit(0)).alias("__bucket_sum"),
-        F.sum("__bw").over(Window.partitionBy(*by)).alias("__grand"),
-    )
-    inside = (
-        Window.partitionBy(*by, "__bucket")
-        .orderBy(F.col(total).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    hist = hist.select(
-        *by,
-        total,
-        "__bucket",
-        F.coalesce(F.sum("__n").over(inside), F.lit(0)).alias("__inner_rows"),
-        F.coalesce(F.sum(weight).over(inside), F.lit(0)).alias("__inner_sum"),
-    ).join(buckets, [*by, "__bucket"], "inner")
-    hist = hist.select(
+    sums = ranges.groupBy(*by, "__range").agg(F.count(F.lit(1)).alias("__rows"), F.sum(total).alias("__sum"))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(
         *by,
-        total,
-        (F.col("__bucket_rows") + F.col("__inner_rows")).alias("__rows_before"),
-        (F.col("__bucket_sum") + F.col("__inner_sum")).alias("__sum_before"),
-        "__grand",
+        "__range",
+        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__rows_before"),
+        F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__sum_before"),
+        F.sum("__sum").over(group).alias("__grand"),
     )
-    if grand is None:
-        grand = F.col("__grand")
-    pos = F.row_number().over(Window.partitionBy(*by, total).orderBy(F.col(key).asc()))
-    ranked = totals.join(hist, [*by, total], "inner").withColumn("__pos", pos)
-    return ranked.select(
-        *[c for c in totals.columns],
-        (F.col("__rows_before") + F.col("__pos")).cast("bigint").alias(rank_out),
-        F.try_divide(
-            F.col("__sum_before") + F.col("__pos") * F.col(total), grand
-        ).cast("double").alias(share_out),
+    inside = Window.partitionBy(*by, "__range").orderBy(*order)
+    running = F.sum(total).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = ranges.withColumn("__place", F.row_number().over(inside)).withColumn("__running", running)
+    return ranked.join(sums, [*by, "__range"]).select(
+        *totals.columns,
+        (F.col("__rows_before") + F.col("__place")).cast("bigint").alias(rank_out),
+        F.try_divide(F.col("__sum_before") + F.col("__running"), F.col("__grand")).cast("double").alias(share_out),
     )
 
 
