@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from fleetlake.llm.components import connected
-from fleetlake.llm.rows import packed, read, words
+from fleetlake.llm.rows import packed, possibly_in, read, words
 from fleetlake.session import stage
 
 SHINGLE = 5
@@ -215,9 +215,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     )
     several = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
     buckets = stage(members.join(several.where("n > 1"), "band"), "shared-bands")
-    involved = buckets.select("doc_id").distinct()
+    texts = possibly_in(documents.select("doc_id", "text"), F.col("doc_id"), buckets.select("doc_id"))
     sets = stage(
-        _hashed(documents.join(involved, "doc_id")).mapInArrow(
+        _hashed(texts.where("possible")).mapInArrow(
             _as_elements, "doc_id long, elements array<int>"
         ),
         "candidate-elements",
@@ -280,14 +280,14 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The first document of every class, columns unchanged.
 
-    A document is known by its doc_id: rows that repeat one stay or go together.
+    A document is known by its doc_id: rows that repeat one stay or go together. Only the texts
+    of documents that may have to go are shuffled.
     """
-    kept = near_duplicate_classes(documents).where("doc_id = class_id").select("class_id").distinct()
-    return (
-        packed(documents)
-        .join(kept, F.col("row.doc_id") == F.col("class_id"), "left_semi")
-        .select("row.*")
-    )
+    classes = near_duplicate_classes(documents)
+    removed = stage(classes.where("doc_id != class_id").select(F.col("doc_id").alias("id")), "near-copies")
+    rows = possibly_in(packed(documents), F.col("row.doc_id"), removed)
+    checked = rows.where("possible").join(removed, F.col("row.doc_id") == F.col("id"), "left_anti")
+    return rows.where("NOT possible").union(checked).select("row.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

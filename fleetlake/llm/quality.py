@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.rows import OTHER_WHITE, packed, read, words
+from fleetlake.llm.rows import OTHER_WHITE, packed, possibly_in, read, words
 from fleetlake.session import stage
 
 SYMBOLS = "#*$%&|<>"
@@ -222,14 +222,11 @@ def reject_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     The rules are learned from the labelled ones among these documents.
     """
-    labelled = documents.join(labels.select("doc_id", "quality"), "doc_id")
-    statistics = with_statistics(packed(labelled.select("doc_id", "text", "quality")))
-    rules = learn_rules(
-        stage(
-            statistics.select("row.doc_id", "row.quality", *statistics.columns[1:]),
-            "training-statistics",
-        )
-    )
+    labels = labels.select("doc_id", "quality")
+    labelled = possibly_in(packed(documents.select("doc_id", "text")), F.col("row.doc_id"), labels)
+    statistics = with_statistics(labelled.where("possible").select("row"))
+    statistics = statistics.select("row.doc_id", *statistics.columns[1:])
+    rules = learn_rules(stage(statistics.join(labels, "doc_id"), "training-statistics"))
     judged = with_statistics(packed(documents))
     return judged.where(~F.expr(BASE_FAILED) & rules.fired().isNull()).select("row.*")
 

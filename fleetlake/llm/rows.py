@@ -12,6 +12,8 @@ from pyspark.sql.window import Window
 
 #: White space that separates words, beside the plain space.
 OTHER_WHITE = "\t\n\x0b\x0c\r"
+#: Size of the bitmap by which rows are picked from a large table.
+FILTER_BITS = 1 << 26
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -51,6 +53,33 @@ def packed(table: DataFrame) -> DataFrame:
     return table.select(F.struct(*[F.col(f"`{name}`") for name in table.columns]).alias("row"))
 
 
+def possibly_in(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
+    """Add ``possible``: false where ``key`` is surely none of the ``ids``, a table of one column.
+
+    This picks rows without a shuffle of what they hold. The ids are hashed into a bitmap of
+    FILTER_BITS, which is broadcast: 8 MB at most, whatever their number. The share of other rows
+    that pass is the ids' share of the bits, so who needs exactly these ids joins what has passed.
+    A null key never passes.
+    """
+    of_id = F.pmod(F.xxhash64(F.col(ids.columns[0])), F.lit(FILTER_BITS))
+    bitmaps = (
+        ids.where(F.col(ids.columns[0]).isNotNull())
+        .groupBy(F.bitmap_bucket_number(of_id).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(of_id)).alias("bitmap"))
+    )
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    is_set = F.expr("(shiftright(byte, bit) & 1) = 1")
+    found = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("bucket"), "left")
+    return (
+        found.withColumn("bit", bit % 8)
+        .withColumn("byte", byte.cast("int"))
+        .withColumn("possible", F.coalesce(is_set & key.isNotNull(), F.lit(False)))
+        .select(*rows.columns, "possible")
+    )
+
+
 def ranked(rows: DataFrame, within: str, order: list[str], last: list[str]) -> DataFrame:
     """Add ``rank``: a gapless number from 0 within each value of ``within``.
 
