@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import chat, lattice, leaks, mixing, near_dedup, packing, quality, token_counts, urls
 from fleetlake.llm.components import connected
+from fleetlake.llm.labelled_urls import labelled_urls
 from fleetlake.llm.rows import packed
 
 DOCUMENT = "doc_id long, text string, source string, lang string, shard string, row int, rank int"
@@ -63,23 +64,52 @@ def test_url_parts_and_rules(spark):
         None: ("", "", None, None),
     }
     rows = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
-    for row in urls.filter_urls(rows).collect():
+    labelled = spark.createDataFrame(labelled_urls(), "url string, verdict string")
+    for row in urls.filter_urls(rows, labelled).collect():
         host, path, rule, verdict = list(cases.values())[row.page_id]
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert row.verdict == verdict if verdict else row.verdict in ("allow", "block")
-    assert urls.filter_urls(rows.limit(0)).collect() == []
+    assert urls.filter_urls(rows.limit(0), labelled).collect() == []
+    undecided = [r.verdict for r in urls.filter_urls(rows, labelled.limit(0)).collect() if r.rule is None]
+    assert undecided and set(undecided) == {"allow"}
 
 
 def test_url_model_on_held_out_urls(spark):
     draw = random.Random(3)
     made = [f"http://{draw.choice(['casino', 'garden'])}{i}.org/p{i}" for i in range(600)]
-    rules = [(f"{u[7:].split('/')[0]}", "/", "block" if "casino" in u else "allow") for u in made[:150]]
-    rows = spark.createDataFrame(list(enumerate(made)), "page_id long, url string")
-    held = [r for r in urls.filter_urls(rows, rules=rules).collect() if r.rule is None]
+    labels = [(url, "block" if "casino" in url else "allow") for url in made[:150]] + [(None, None)]
+    rows = spark.createDataFrame(list(enumerate(made[150:])), "page_id long, url string")
+    held = urls.filter_urls(rows, spark.createDataFrame(labels, "url string, verdict string")).collect()
     right = sum((r.verdict == "block") == ("casino" in r.host) for r in held)
     assert len(held) == 450 and right / len(held) > 0.95
 
 
+def test_labelled_sites_generalise(spark):
+    """Each fifth site is held out with all its URLs."""
+    sites = sorted({url.split("/")[2].split(".")[0] for url, _ in labelled_urls()})
+    held_out = set(random.Random(1).sample(sites, len(sites) // 5))
+    known = [row for row in labelled_urls() if row[0].split("/")[2].split(".")[0] not in held_out]
+    held = {url: verdict for url, verdict in labelled_urls() if (url, verdict) not in known}
+    rows = spark.createDataFrame(list(enumerate(held)), "page_id long, url string")
+    labelled = spark.createDataFrame(known, "url string, verdict string")
+    found = urls.filter_urls(rows, labelled, rules=()).collect()
+    right = sum(r.verdict == verdict for r, verdict in zip(sorted(found), held.values()))
+    assert right / len(held) > 0.8
+
+
+def test_model_on_given_pages(spark, small):
+    """Without rules, pages of plain hosts pass under every ending and those of betting sites don't."""
+    pages = spark.read.parquet(small.replace("sf0.001", "sf0.1") + "/pages.parquet").select("page_id", "url")
+    labelled = spark.createDataFrame(labelled_urls(), "url string, verdict string")
+    found = urls.filter_urls(pages, labelled, rules=()).where("host != ''").collect()
+    shady = [r for r in found if any(word in r.host for word in ("casino", "bets"))]
+    plain = [r for r in found if "-" not in r.host]
+    assert shady and sum(r.verdict == "block" for r in shady) > 0.9 * len(shady)
+    for ending in ("com", "org", "net"):
+        verdicts = [r.verdict for r in plain if r.host.endswith(ending)]
+        assert verdicts.count("allow") > 0.9 * len(verdicts) > 0
+
+
 def test_best_fit_decreasing():
     draw = random.Random(2)
     for _ in range(50):
