@@ -3,7 +3,12 @@
 Best-fit decreasing: groups enter in descending order of size, each into the shard with the least
 room that still holds it. A balanced tree over the shards' remaining room finds that shard in
 logarithmic time. With a given number of shards, the smallest capacity at which they suffice is
-found by bisection.
+found by trial.
+
+Groups of one size form a class. The shard that takes the first of them stays the tightest until it
+is full, so a class is dealt out in a few runs, and the packing handles classes instead of groups.
+As d different sizes add up to d * d / 2 at least, there can't be many: 14 million for 100 TB at
+the very worst, and far fewer for real texts.
 """
 
 from __future__ import annotations
@@ -11,11 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.rows import packed, ranked, read
+from fleetlake.llm.rows import packed, possibly_in, ranked, read
 from fleetlake.session import stage
 
-#: Groups of at least 1/GRAIN of a shard are packed singly, smaller ones in bundles of about that.
-GRAIN = 100
 #: Bytes that a document takes beside its text.
 ROW_BYTES = 16
 
@@ -56,72 +59,116 @@ class RoomTree:
         return room, self.bins[room].pop()
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
-    """The bin of each item, in the order given, with bins of ``capacity`` opened as needed."""
-    if sizes and max(sizes) > capacity:
-        raise ValueError("an item is larger than the capacity")
-    tree, opened, bins = RoomTree(capacity), 0, [0] * len(sizes)
-    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = tree.take_tightest(sizes[item])
-        if found is None:
-            found, opened = (capacity, opened), opened + 1
-        bins[item] = found[1]
-        tree.add(found[0] - sizes[item], found[1])
-    return bins
-
-
-def pack(sizes: list[int], shards: int) -> list[int]:
-    """Bins 0 to ``shards`` - 1 for the items, at the smallest capacity found to suffice."""
-    low = max([-(-sum(sizes) // shards), *sizes, 1])
-    high, best = 2 * low, None
-    while best is None or high - low > max(1, low // 10_000):
-        middle = high if best is None else (low + high) // 2
-        bins = best_fit_decreasing(sizes, middle)
-        if max(bins, default=0) < shards:
-            high, best = middle, bins
-        elif best is None:
-            high *= 2
-        else:
-            low = middle + 1
-    return best
+Run = tuple[int, int, int]  # size, number of groups, bin
+
+
+def best_fit_decreasing(classes: list[tuple[int, int]], capacity: int, most: int | None = None) -> list[Run] | None:
+    """Deal out classes (size, number of groups) into bins of ``capacity``, opened as needed.
+
+    Sizes must be above 0 and distinct. Returns None as soon as more than ``most`` bins are needed.
+    """
+    tree, opened, runs = RoomTree(capacity), 0, []
+    for size, left in sorted(classes, reverse=True):
+        if size > capacity:
+            raise ValueError("a group is larger than the capacity")
+        while left:
+            found = tree.take_tightest(size)
+            if found is None:
+                if opened == most:
+                    return None
+                found, opened = (capacity, opened), opened + 1
+            room, number = found
+            taken = min(left, room // size)
+            runs.append((size, taken, number))
+            tree.add(room - taken * size, number)
+            left -= taken
+    return runs
+
+
+def pack(classes: list[tuple[int, int]], shards: int) -> list[Run]:
+    """Runs of groups for bins 0 to ``shards`` - 1, at the smallest capacity found to suffice.
+
+    A group larger than an equal share of what is left gets a bin of its own.
+    """
+    sizes = dict(classes)
+    total, first, runs = sum(size * count for size, count in classes), 0, []
+    for size in sorted(sizes, reverse=True):
+        while sizes[size] and first < shards - 1 and size * (shards - first) > total:
+            runs.append((size, 1, first))
+            sizes[size], total, first = sizes[size] - 1, total - size, first + 1
+        if sizes[size]:
+            break
+    rest, bins = [(size, count) for size, count in sizes.items() if count], shards - first
+    if not rest:
+        return runs
+    low = max(-(-total // bins), max(rest)[0])
+    step = max(1, low // 10_000)
+    extra, best = step, None
+    while best is None:  # try more room in growing steps
+        best = best_fit_decreasing(rest, low + extra, bins)
+        low, extra = (low, extra) if best else (low + extra, 2 * extra)
+    high = low + extra
+    while high - low > step:  # and then halve the last step
+        middle = (low + high) // 2
+        found = best_fit_decreasing(rest, middle, bins)
+        low, high, best = (low, middle, found) if found else (middle, high, best)
+    return runs + [(size, count, first + number) for size, count, number in best]
+
+
+def class_shards(groups: DataFrame, shards: int) -> DataFrame:
+    """Where the groups of each size go: ``class`` (the size) and ``runs``, a list of (last, shard).
+
+    A group goes to the first run whose ``last`` is not below its name; the final run has none.
+    ``groups`` has one row per ``group`` with ``class``.
+    """
+    spark = groups.sparkSession
+    counts = groups.groupBy("class").count().collect()
+    runs, places = {}, {}
+    for size, count, number in pack([tuple(row) for row in counts], shards):
+        places[size] = places.get(size, 0) + count
+        runs.setdefault(size, []).append((places[size] - 1, number))
+    # Only classes that are split need their groups in order, to find the name at each cut.
+    cuts = [(size, place) for size, found in runs.items() for place, _ in found[:-1]]
+    wanted = stage(spark.createDataFrame(cuts, "class long, rank long"), "class-cuts")
+    split = groups.join(wanted.select("class").distinct(), "class", "left_semi")
+    in_order = ranked(split.withColumn("start", F.substring("group", 1, 3)), "class", ["start"], ["group"])
+    names = {
+        (row["class"], row["rank"]): row["group"]
+        for row in in_order.join(wanted, ["class", "rank"]).select("class", "rank", "group").collect()
+    }
+    table = [
+        (size, [(names.get((size, place)), number) for place, number in found])
+        for size, found in runs.items()
+    ]
+    schema = "class long, runs array<struct<last: string, shard: int>>"
+    return stage(spark.createDataFrame(table, schema), "class-shards")
 
 
 def shard_groups(rows: DataFrame, shards: int) -> DataFrame:
-    """Add ``shard`` to rows with ``group`` (not null) and ``size``, keeping groups whole.
+    """Add ``shard`` to rows with ``group`` (not null) and ``size`` (above 0), keeping groups whole.
 
-    Groups of at least 1/GRAIN of a shard are packed singly: there can't be more than shards *
-    GRAIN of them. All smaller groups are bundled by hash into as many bundles. So the packing
-    itself handles a bounded number of items, whatever the number of documents. A group larger
-    than its share of the total makes its shard larger than the others.
+    All rows of a group must have the same size. Rows are not shuffled, except those that may have
+    a copy: a row without one finds its shard by its own size and group.
     """
-    spark = rows.sparkSession
-    items = shards * GRAIN
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    grain = max(1, total // items)
-    bundle = F.pmod(F.xxhash64("group"), F.lit(items)).cast("int")
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
-    large = groups.where(F.col("size") > grain).orderBy(F.desc("size"), "group").collect()
-    small = (
-        groups.where(F.col("size") <= grain)
-        .groupBy(bundle.alias("bundle"))
-        .agg(F.sum("size").alias("size"))
-        .orderBy("bundle")
-        .collect()
-    )
-    bins = pack([row["size"] for row in [*large, *small]], shards)
-    single = spark.createDataFrame(
-        [(row["group"], shard) for row, shard in zip(large, bins)], "group string, single int"
+    groups = stage(
+        rows.groupBy("group").agg(F.sum("size").alias("class"), F.count("*").alias("copies")),
+        "group-sizes",
     )
-    bundled = spark.createDataFrame(
-        [(row["bundle"], shard) for row, shard in zip(small, bins[len(large) :])],
-        "bundle int, bundled int",
+    where = class_shards(groups.select("group", "class"), shards)
+    repeated = groups.where("copies > 1").select("group", "class")
+    marked = possibly_in(rows, F.col("group"), repeated.select("group"))
+    single = marked.where(~F.col("possible")).withColumn("class", F.col("size"))
+    copied = (
+        marked.where("possible")
+        .join(repeated, "group", "left")
+        .withColumn("class", F.coalesce("class", "size"))
     )
+    run = F.filter("runs", lambda r: r["last"].isNull() | (F.col("group") <= r["last"]))
     return (
-        rows.withColumn("bundle", bundle)
-        .join(F.broadcast(single), "group", "left")
-        .join(F.broadcast(bundled), "bundle", "left")
-        .withColumn("shard", F.coalesce("single", "bundled"))
-        .drop("bundle", "single", "bundled")
+        single.unionByName(copied)
+        .join(where, "class")
+        .withColumn("shard", run[0]["shard"])
+        .select(*rows.columns, "shard")
     )
 
 

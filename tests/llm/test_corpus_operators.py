@@ -3,6 +3,8 @@
 import math
 import os
 import random
+import zlib
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -110,21 +112,41 @@ def test_model_on_given_pages(spark, small):
         assert verdicts.count("allow") > 0.9 * len(verdicts) > 0
 
 
-def test_best_fit_decreasing():
+def plain_best_fit(sizes, capacity):
+    """The loads of the bins when each item is placed by itself."""
+    room = []
+    for size in sorted(sizes, reverse=True):
+        fits = [r for r in room if r >= size]
+        if fits:
+            room[room.index(min(fits))] -= size
+        else:
+            room.append(capacity - size)
+    return sorted(capacity - r for r in room)
+
+
+@pytest.mark.parametrize("items, largest, capacity", [(40, 60, 60), (3000, 12, 500), (3000, 90, 5000)])
+def test_classes_are_packed_like_single_items(items, largest, capacity):
     draw = random.Random(2)
-    for _ in range(50):
-        sizes, capacity = [draw.randint(0, 60) for _ in range(40)], 60
-        bins, room, wanted = packing.best_fit_decreasing(sizes, capacity), [], {}
-        for i in sorted(range(40), key=lambda i: (-sizes[i], i)):
-            fits = [r for r in room if r >= sizes[i]]
-            if fits:
-                room[room.index(min(fits))] -= sizes[i]
-            else:
-                room.append(capacity - sizes[i])
-        loads = [0] * (max(bins) + 1)
-        for size, number in zip(sizes, bins):
-            loads[number] += size
-        assert len(loads) == len(room) and max(loads) <= capacity
+    for _ in range(20):
+        sizes = [draw.randint(1, largest) for _ in range(items)]
+        runs = packing.best_fit_decreasing(list(Counter(sizes).items()), capacity)
+        loads, placed = Counter(), Counter()
+        for size, count, number in runs:
+            loads[number] += size * count
+            placed[size] += count
+        assert placed == Counter(sizes) and sorted(loads.values()) == plain_best_fit(sizes, capacity)
+
+
+def test_bins_are_near_equal():
+    draw = random.Random(5)
+    sizes = Counter(int(draw.paretovariate(1.2) * 50) for _ in range(20_000))
+    sizes[sum(size * count for size, count in sizes.items())] = 1  # one group holds half of everything
+    loads = Counter()
+    for size, count, number in packing.pack(list(sizes.items()), 40):
+        loads[number] += size * count
+    assert set(loads) == set(range(40))
+    several = sorted(loads.values())[:-3]
+    assert max(several) < 1.02 * min(several)
     assert packing.pack([], 3) == []
 
 
@@ -140,6 +162,19 @@ def test_shards_keep_equal_texts_together(spark):
     assert packing.shard_documents(docs.limit(0), shards=5).count() == 0
 
 
+def test_rows_of_shards(spark, tmp_path):
+    texts = [f"téxt {i % 90} " * (i % 7 + 1) for i in range(300)] + [None, "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = packing.document_shards(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(303))
+    slots = {}
+    for row in rows:
+        text = (texts[row.doc_id] or "").encode()
+        assert (row.size, row.text_crc32, row.law) == (len(text) + 16, zlib.crc32(text), "bytes")
+        slots.setdefault(row.shard, []).append(row.slot)
+    assert all(sorted(found) == list(range(len(found))) for found in slots.values())
+
+
 def test_targets_share_out_what_full_sources_leave():
     assert mixing.targets([10, 100, 0], [5.0, 1.0, 2.0], 110, 3) == [30.0, 80.0, 0.0]
     assert mixing.targets([], [], 0, 3) == []
