@@ -7,21 +7,39 @@ have none of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.rows import ranked, read
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-#: Messages in one rendered part; longer dialogues have several parts.
-PART = 64
+#: Messages in one row. A row can't hold a dialogue of any length, so a longer one goes on in the next.
+PART = 1024
+
+
+def escaped(text: Column) -> Column:
+    r"""The text with a backslash more in each thing that reads like a mark: ``<\|im_end|>``.
+
+    So what someone writes never opens or closes a turn. Taking one backslash out of every
+    ``<\...\|im_`` gives the text back.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|im_", r"<\\$1|im_")
+
+
+def escaped_name(name: Column) -> Column:
+    r"""A name for the head of a turn, which ends with its line: line breaks become ``\n`` and ``\r``."""
+    for found, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        name = F.replace(name, F.lit(found), F.lit(written))
+    return escaped(name)
 
 
 def perspectives(messages: DataFrame) -> DataFrame:
     """Render conv_id, turn, role and text once for each participant of each conversation.
 
     Returns conv_id, ``speaker``, ``part`` (from 0), ``text`` and ``trained``: the character
-    spans (start, end) of the text that the speaker said, with the end mark. Messages stand in
+    spans (start, end) of the text that the speaker said, with the end mark. A dialogue of up to
+    PART messages is one text; the parts of a longer one, joined in order, are its text. Marks
+    inside messages and names are escaped (:func:`escaped`). Messages stand in
     the order of turn (null last), role and text hash. Rows that repeat a message count once. A
     null role is a participant called ``unknown``, and a null text is an empty message. A
     conversation of system messages alone has no participant and gives no row.
@@ -41,12 +59,23 @@ def perspectives(messages: DataFrame) -> DataFrame:
             ["text"],
         )
         .groupBy("conv_id", F.floor(F.col("rank") / PART).cast("int").alias("part"))
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "role", "text"))).alias("messages"))
+        .agg(
+            F.array_sort(
+                F.collect_list(
+                    F.struct(
+                        "rank",
+                        "role",
+                        escaped_name(F.col("role")).alias("name"),
+                        escaped(F.col("text")).alias("text"),
+                    )
+                )
+            ).alias("messages")
+        )
     )
     pieces = F.expr(
         f"""transform(messages, m -> struct(
             concat('{START}', CASE m.role WHEN speaker THEN 'assistant' WHEN 'system' THEN 'system'
-                   ELSE concat('user name=', m.role) END, '\\n') AS head,
+                   ELSE concat('user name=', m.name) END, '\\n') AS head,
             concat(m.text, '{END}') AS body,
             m.role = speaker AS trained))"""
     )
