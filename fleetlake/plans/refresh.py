@@ -378,6 +378,12 @@ def replay_history(t: FleetTables, wh: Warehouse) -> list[Outcome]:
     return outcomes
 
 
+def replayed_commits(t: FleetTables) -> list[Commit]:
+    """What a replay of all releases into an empty ledger commits; nothing is written."""
+    catalog = _catalog(t)
+    return decide(catalog, catalog, [], unusable_releases(t, {r.release_id for r in catalog}))[1]
+
+
 def history_backfill(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replay every release in publication order through the refresh; one outcome per release.
 
