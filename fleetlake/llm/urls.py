@@ -139,7 +139,15 @@ def filter_urls(
     )
 
 
+def labelled_table(spark: SparkSession) -> DataFrame:
+    """The labelled URLs that come with this package, as ``url`` and ``verdict``."""
+    lines = "\n".join(f"{verdict} {url}" for url, verdict in labelled_urls())
+    parts = F.split(F.explode(F.split(F.lit(lines), "\n")), " ")
+    return spark.range(1).select(parts.alias("parts")).select(
+        F.col("parts")[1].alias("url"), F.col("parts")[0].alias("verdict")
+    )
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
-    labelled = spark.createDataFrame(labelled_urls(), "url string, verdict string")
-    return filter_urls(read(spark, folder, "pages").select("page_id", "url"), labelled)
+    return filter_urls(read(spark, folder, "pages").select("page_id", "url"), labelled_table(spark))

@@ -103,8 +103,7 @@ def test_labelled_sites_generalise(spark):
 def test_model_on_given_pages(spark, small):
     """Without rules, pages of plain hosts pass under every ending and those of betting sites don't."""
     pages = spark.read.parquet(small.replace("sf0.001", "sf0.1") + "/pages.parquet").select("page_id", "url")
-    labelled = spark.createDataFrame(labelled_urls(), "url string, verdict string")
-    found = urls.filter_urls(pages, labelled, rules=()).where("host != ''").collect()
+    found = urls.filter_urls(pages, urls.labelled_table(spark), rules=()).where("host != ''").collect()
     shady = [r for r in found if any(word in r.host for word in ("casino", "bets"))]
     plain = [r for r in found if "-" not in r.host]
     assert shady and sum(r.verdict == "block" for r in shady) > 0.9 * len(shady)
