@@ -142,10 +142,9 @@ def filter_urls(
 def labelled_table(spark: SparkSession) -> DataFrame:
     """The labelled URLs that come with this package, as ``url`` and ``verdict``."""
     lines = "\n".join(f"{verdict} {url}" for url, verdict in labelled_urls())
-    parts = F.split(F.explode(F.split(F.lit(lines), "\n")), " ")
-    return spark.range(1).select(parts.alias("parts")).select(
-        F.col("parts")[1].alias("url"), F.col("parts")[0].alias("verdict")
-    )
+    rows = spark.range(1).select(F.explode(F.split(F.lit(lines), "\n")).alias("line"))
+    verdict, url = (F.split("line", " ")[i] for i in range(2))
+    return rows.select(url.alias("url"), verdict.alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
