@@ -1,7 +1,7 @@
 """Vehicles per release and canonical state, kept current while Bronze lines land.
 
 Bronze lines are read as a file stream.  Each micro-batch goes through Silver's row rules: its
-distinct labels are classified once, and its vehicles are summed by release and state.  The
+distinct labels and state spellings are looked up once, and its vehicles are summed by release and state.  The
 sums are stored under the number of the batch, so a batch that is replayed after a failure
 replaces its own sums and no line counts twice.  The totals are the sums of all batches; late
 correction lines are in the batch that they land in.
@@ -13,39 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import parse_integral
-from fleetlake.functions.text import word_bounded_pattern
+from fleetlake.functions.text import normalize_text, word_bounded_pattern
 from fleetlake.operators.cleaning import normalize_columns
 from fleetlake.operators.dimensions import lookup_canonical
 from fleetlake.plans.silver import check_dimensions, non_empty_lines
-from fleetlake.session import scratch_dir
+from fleetlake.session import scratch_dir, stage
 from fleetlake.sources.tables import read_stream, read_table, table_path
 
 
 def totals_by_state(lines: DataFrame, dim_uf: DataFrame, rules: DataFrame) -> DataFrame:
     """(release_id, uf, total_veiculos) over the lines that Silver keeps."""
-    texts = normalize_columns(
-        non_empty_lines(lines),
-        {"__uf_norm": "uf", "__label": "marca_modelo", "__count": "qtd_veiculos"},
-        keep=["release_id"],
-    )
-    rows = texts.select(
-        "release_id",
-        "__uf_norm",
-        "__label",
-        parse_integral(F.col("__count"), "bigint").alias("__vehicles"),
-    )
     patterns = rules.select(word_bounded_pattern("padrao_match").alias("__pattern"))
-    known = (
-        rows.select("__label")
-        .distinct()
-        .join(patterns, F.regexp_like(F.col("__label"), F.col("__pattern")))
-        .select("__label")
-        .distinct()
+    labels = lines.select("marca_modelo").distinct().select("marca_modelo", normalize_text("marca_modelo").alias("__label"))
+    known = labels.join(patterns, F.regexp_like(F.col("__label"), F.col("__pattern"))).select("marca_modelo").distinct()
+    spellings = lines.select("uf").distinct().select(F.col("uf").alias("__raw_uf"), normalize_text("uf").alias("__uf_norm"))
+    states = lookup_canonical(spellings, dim_uf, "__uf_norm", "uf", check_unique=False).where("uf IS NOT NULL")
+    # Stored first, so that the planner knows their size and need not move the lines to join them.
+    known, states = stage(known, "labels"), stage(states.select("__raw_uf", "uf"), "states")
+    counted = non_empty_lines(lines).withColumnRenamed("uf", "__raw_uf").join(known, "marca_modelo")
+    texts = normalize_columns(
+        counted.join(states, "__raw_uf"), {"__count": "qtd_veiculos"}, keep=["release_id", "uf"]
     )
-    with_uf = lookup_canonical(rows.join(known, "__label"), dim_uf, "__uf_norm", "uf", check_unique=False)
+    rows = texts.select("release_id", "uf", parse_integral(F.col("__count"), "bigint").alias("__vehicles"))
     return (
-        with_uf.where(F.col("uf").isNotNull())
-        .groupBy("release_id", "uf")
+        rows.groupBy("release_id", "uf")
         .agg(F.coalesce(F.sum("__vehicles"), F.lit(0)).cast("bigint").alias("total_veiculos"))
     )
 
@@ -55,7 +46,7 @@ def fleet_stream_totals(
     root: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     source_path: str | None = None,
 ) -> DataFrame:
     """Vehicles per release and canonical state, kept current by a stream over Bronze lines.
@@ -64,7 +55,9 @@ def fleet_stream_totals(
     twice after a restart) and returns the current totals.
 
     ``source_path`` defaults to the data folder's ``fleet_bronze`` table; files added to it
-    later are picked up by the next run from the same checkpoint.
+    later are picked up by the next run from the same checkpoint.  A micro-batch takes files of
+    1 GB together, or ``max_files_per_trigger`` files: the time that each batch needs to start and
+    commit must not grow with the number of files.
     """
     dim_uf, rules = read_table(spark, root, "dim_uf"), read_table(spark, root, "dim_montadoras")
     check_dimensions(dim_uf, rules)
