@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from fleetlake.plans import history
+from fleetlake.sources.tables import FleetTables
 from fleetlake.streaming.fleet_totals import fleet_stream_totals
 
 
@@ -30,6 +32,12 @@ def tables(spark, folder):
     return folder
 
 
+def test_silver_of_all_releases_leaves_the_lines_in_place(spark, workdir):
+    silver = history.all_release_silver(FleetTables(spark, tables(spark, workdir)))
+    assert "hashpartitioning" not in plan(silver)
+    assert sorted(r["quantidade_veiculos"] for r in silver.collect()) == [1, 2]
+
+
 def test_stream_takes_small_files_together(spark, workdir):
     out = os.path.join(workdir, "out")
     totals = fleet_stream_totals(spark, tables(spark, workdir), output_dir=out)
