@@ -30,6 +30,7 @@ from fleetlake.plans.silver import (
     non_empty_lines,
     required_field_counts,
 )
+from fleetlake.session import spread
 from fleetlake.sources.tables import FleetTables
 
 TEXT_FIELDS = ("uf", "municipio", "marca_modelo")
@@ -310,14 +311,19 @@ def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def line_copies(lines: DataFrame) -> DataFrame:
+    """(release, line) pairs with their number of copies.
+
+    Nearly every pair is there once, so adding up before the shuffle would only fill memory.
+    """
+    keys = ["release_id", "line_no"]
+    dealt = spread(lines.select(*keys), keys, lines.count())
+    return dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def duplicate_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
     """(release, line) pairs landed more than once, with their number of copies."""
-    b = FleetTables(spark, root).fleet_bronze
-    return (
-        b.groupBy("release_id", "line_no")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    return line_copies(FleetTables(spark, root).fleet_bronze).where(F.col("copies") > 1)
 
 
 def next_publication(releases: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from fleetlake.plans import history
+from fleetlake.plans import audits, history
+from fleetlake.session import TASK_ROWS, spread
 from fleetlake.sources.tables import FleetTables
 from fleetlake.streaming.fleet_totals import fleet_stream_totals
 
@@ -43,3 +44,10 @@ def test_stream_takes_small_files_together(spark, workdir):
     totals = fleet_stream_totals(spark, tables(spark, workdir), output_dir=out)
     assert sorted(map(tuple, totals.collect())) == [(1, "PB", 1), (2, "PB", 2)]
     assert [d for d in os.listdir(f"{out}/sums") if d.startswith("batch=")] == ["batch=0"]
+
+
+def test_more_rows_get_more_tasks(spark):
+    rows = spark.range(100).withColumn("line_no", F.col("id") % 7)
+    assert spread(rows, ["id"], 3 * TASK_ROWS).rdd.getNumPartitions() == 4
+    copies = audits.line_copies(rows.withColumnRenamed("id", "release_id").withColumn("release_id", F.lit(1)))
+    assert sorted(r["copies"] for r in copies.collect()) == [14] * 5 + [15] * 2
