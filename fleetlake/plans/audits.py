@@ -30,7 +30,7 @@ from fleetlake.plans.silver import (
     non_empty_lines,
     required_field_counts,
 )
-from fleetlake.session import spread
+from fleetlake.session import spread, stage
 from fleetlake.sources.tables import FleetTables
 
 TEXT_FIELDS = ("uf", "municipio", "marca_modelo")
@@ -369,10 +369,9 @@ def release_quality_report(spark: SparkSession, root: str) -> DataFrame:
     n_rules = validate_rules(t.dim_montadoras)
     empty = all_null(list(SOURCE_FIELDS))
     size = b.groupBy("release_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("line_no").alias("__distinct_lines"),
-        _count_if(empty).alias("empty_lines"),
+        F.count(F.lit(1)).alias("lines"), _count_if(empty).alias("empty_lines")
     )
+    distinct = line_copies(b).groupBy("release_id").agg(F.count("line_no").alias("__distinct_lines"))
     texts = normalize_columns(
         non_empty_lines(b).withColumnRenamed("marca_modelo", "raw_label"),
         {
@@ -392,7 +391,7 @@ def release_quality_report(spark: SparkSession, root: str) -> DataFrame:
         parse_integral(F.col("__count_text"), "bigint").alias("__count"),
     )
     rows = lookup_canonical(rows, t.dim_uf, "__uf_norm", "__uf", check_unique=False)
-    labels = label_dictionary(b, t.dim_montadoras, n_rules)
+    labels = stage(label_dictionary(b, t.dim_montadoras, n_rules), "labels")
     rows = rows.join(labels, "raw_label", "left")
     classified = F.col("montadora").isNotNull()
     contained = classified & (F.instr(F.col("modelo"), F.col("montadora")) > 0)
@@ -408,6 +407,7 @@ def release_quality_report(spark: SparkSession, root: str) -> DataFrame:
     out = (
         t.fleet_releases.select("release_id")
         .join(size, "release_id", "left")
+        .join(distinct, "release_id", "left")
         .join(quality, "release_id", "left")
         .join(checks, "release_id", "left")
     )
