@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.history import all_release_silver
 from fleetlake.plans.refresh import replayed_commits
-from fleetlake.session import scratch_dir
+from fleetlake.session import scratch_dir, spread
 from fleetlake.sources.sinks import write_table
 from fleetlake.sources.tables import FleetTables
 
@@ -68,7 +68,9 @@ def silver_timeline(spark: SparkSession, root: str, folder: str | None = None) -
         [(release, dataset, snapshot, i) for i, (dataset, snapshot, release) in enumerate(names)],
         "release_id long, dataset string, snapshot string, position int",
     )
-    sums = group_sums(all_release_silver(t, only=places), ["release_id"]).join(F.broadcast(places), "release_id")
+    # Dealt out by group once: the sums and the periods both need the lines of a group together.
+    silver = spread(all_release_silver(t, only=places), GROUP, t.fleet_bronze.count())
+    sums = group_sums(silver, ["release_id"]).join(F.broadcast(places), "release_id")
     path = f"{(folder or scratch_dir(spark, 'timeline')).rstrip('/')}/silver_timeline"
     write_table(validity_periods(sums), path, partition_by=["dataset"])
     columns = [*GROUP, "quantidade_veiculos", "valid_from", "valid_to", "snapshots"]
