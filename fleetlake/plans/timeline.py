@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.history import all_release_silver
 from fleetlake.plans.refresh import replayed_commits
-from fleetlake.session import scratch_dir, spread
+from fleetlake.session import scratch_dir, spread, stage
 from fleetlake.sources.sinks import write_table
 from fleetlake.sources.tables import FleetTables
 
@@ -132,4 +132,4 @@ def maker_survival(spark: SparkSession, root: str) -> DataFrame:
     silver = all_release_silver(t, only=releases).where("ano_fabricacao IS NOT NULL")
     total = F.coalesce(F.sum("quantidade_veiculos"), F.lit(0)).cast("bigint")
     cohorts = silver.groupBy("release_id", "montadora", "ano_fabricacao").agg(total.alias("frota"))
-    return survival(cohorts.join(releases, "release_id").drop("release_id"))
+    return survival(stage(cohorts.join(releases, "release_id").drop("release_id"), "cohorts"))
