@@ -31,7 +31,7 @@ from fleetlake.plans.silver import (
     conform_lines,
     required_field_counts,
 )
-from fleetlake.session import scratch_dir
+from fleetlake.session import scratch_dir, spread
 from fleetlake.sources.sinks import write_table
 from fleetlake.sources.tables import FleetTables
 from fleetlake.sources.warehouse import Warehouse
@@ -224,10 +224,14 @@ def store_loads(
     ``total_veiculos`` and ``gold_tables``, and the datasets whose commit was refused.
     """
     attempt, spark = wh.new_attempt(), wh.spark
-    place = loads.select("release_id", "dataset", "snapshot")
+    # Broadcast: joined by shuffle, all rows of a release would meet in one task.
+    place = F.broadcast(loads.select("release_id", "dataset", "snapshot"))
     path = wh.write(silver.join(place, "release_id"), "silver", attempt)
     schema = "release_id long, " + ", ".join(map(" ".join, SILVER_CONTRACT))
-    stored = spark.read.schema(schema).parquet(path).drop("dataset", "snapshot").unionByName(previous)
+    stored = spark.read.schema(schema).parquet(path).drop("dataset", "snapshot")
+    # A load has one predecessor at most, which is about as large.
+    rows = 2 * stored.count()
+    stored = spread(stored.unionByName(previous), ["release_id", *gold.DIMENSIONS], rows)
 
     # Gold: one roll-up of every release involved, then each table for all loads.
     rolled = gold.rollup(gold.measures(stored, ["release_id"]), by=["release_id"])
@@ -299,7 +303,7 @@ def materialize(t: FleetTables, wh: Warehouse, commits: list[Commit]) -> dict[in
         LOADS_SCHEMA,
     )
     silver_schema = ", ".join(map(" ".join, SILVER_CONTRACT))
-    previous = wh.read("silver", silver_schema).join(places, ["dataset", "snapshot"])
+    previous = wh.read("silver", silver_schema).join(F.broadcast(places), ["dataset", "snapshot"])
     previous = previous.select("release_id", *SILVER_COLUMNS)
     if earlier.keys() - own:
         previous = previous.unionByName(conformed(earlier.keys() - own))
